@@ -1,0 +1,31 @@
+"""Where jobs write their outputs.
+
+Jobs that write tables take an output folder. When none is given they use a
+subfolder of the session's checkpoint folder (`spark.checkpoint.dir`), which
+on a cluster names shared storage that every executor can reach.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import SparkSession
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder; raises when the session names none."""
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
+    if not root:
+        raise ValueError(
+            "no output folder given and spark.checkpoint.dir is not set; "
+            "pass out_dir or set spark.checkpoint.dir to shared storage")
+    return root
+
+
+def output_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
+    """Output folder of one job: out_dir if given, else <checkpoint dir>/rxpeer/<job>."""
+    if out_dir:
+        return out_dir
+    return os.path.join(checkpoint_root(spark), "rxpeer", job)
