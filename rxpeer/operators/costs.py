@@ -96,18 +96,18 @@ def price_consistency(labelled: dict[str, DataFrame]) -> DataFrame:
 def code_list_matches(facts: DataFrame, lists: dict[str, tuple[str, ...]]) -> DataFrame:
     """For each prefix of each list, how many distinct statin codes start with it.
 
-    Distinct codes are few (the presentation catalogue), so the prefix test is
-    a broadcast non-equi join against the small, fixed prefix list.
+    Distinct codes are expanded into their leading substrings and equi-joined
+    to the prefix list; an equi-join back onto the list reports 0 for
+    prefixes that match nothing.
     """
+    from rxpeer.operators.library import match_codes
     spark = facts.sparkSession
     codes = (facts.filter((F.col("bnf_chapter") == 2) & (F.col("bnf_section") == 12)
                           & F.col("bnf_code").isNotNull())
-             .select("bnf_code").distinct())
+             .select("bnf_code"))
     prefix_rows = [(name, p) for name, prefixes in lists.items() for p in dict.fromkeys(prefixes)]
     prefixes = spark.createDataFrame(prefix_rows, "list string, prefix string")
-    # Inner prefix join with the tiny prefix list broadcast, then an equi-join
-    # back onto the list so that prefixes matching nothing report 0.
-    hits = codes.join(F.broadcast(prefixes), codes["bnf_code"].startswith(prefixes["prefix"]))
+    hits = match_codes(codes, prefixes)
     counts = hits.groupBy("list", "prefix").agg(F.count(F.lit(1)).alias("matched_codes"))
     out = prefixes.join(counts, ["list", "prefix"], "left")
     return out.select("list", "prefix", F.length("prefix").cast("int").alias("prefix_length"),
