@@ -52,7 +52,7 @@ def spec_panel(spark: SparkSession, tables_dir: str, spec: MeasureSpec,
 
 
 def _written_extract(spark, tables_dir, spec, out_dir):
-    path = os.path.join(output_dir(spark, f"{spec.name}_extract", out_dir), "extract")
+    path = os.path.join(output_dir(spark, f"{spec.name}_extract", out_dir, tables_dir), "extract")
     return write_and_read(spark, spec_extract(spark, tables_dir, spec), path)
 
 
@@ -75,7 +75,7 @@ def _unit_cost(spark, tables_dir):
 def statin_unit_cost(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cost per unit of each statin presentation from January 2016, also written as a CSV report."""
     table = _unit_cost(spark, tables_dir)
-    report = os.path.join(output_dir(spark, "statin_unit_cost", out_dir), "report_csv")
+    report = os.path.join(output_dir(spark, "statin_unit_cost", out_dir, tables_dir), "report_csv")
     write_csv_report(table, report)
     return table
 

@@ -7,6 +7,7 @@ on a cluster names shared storage that every executor can reach.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import SparkSession
@@ -24,8 +25,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
-def output_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
-    """Output folder of one job: out_dir if given, else <checkpoint dir>/rxpeer/<job>."""
+def output_dir(spark: SparkSession, job: str, out_dir: str | None = None,
+               tables_dir: str | None = None) -> str:
+    """Output folder of one job.
+
+    out_dir when given; otherwise <checkpoint dir>/rxpeer/<job>/<input key>,
+    where the key is a digest of the input folder, so that reruns over the
+    same input replace their own outputs and different inputs never mix.
+    """
     if out_dir:
         return out_dir
-    return os.path.join(checkpoint_root(spark), "rxpeer", job)
+    key = hashlib.sha1(os.path.abspath(tables_dir or "").encode()).hexdigest()[:12]
+    return os.path.join(checkpoint_root(spark), "rxpeer", job, key)
