@@ -74,10 +74,6 @@ def unregistered_practice_activity(spark: SparkSession, tables_dir: str) -> Data
 
 # ---------------------------------------------------------------- releases and reissues
 
-def prescribing_latest_revision(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return revisions.latest_revision(_facts(spark, tables_dir))
-
-
 def release_revision_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revisions.revision_log(_facts(spark, tables_dir))
 
