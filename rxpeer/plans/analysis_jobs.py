@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rxpeer.operators import (
-    benchmarks, library, quality, rankings, revisions, savings, trajectories,
+    benchmarks, clusters, library, quality, rankings, revisions, savings, trajectories,
 )
 from rxpeer.plans.measure_jobs import (
     desogestrel_region_measure, spec_extract, spec_registered_measure,
@@ -159,3 +159,9 @@ def measure_library_deciles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def measure_library_region_measure(spark: SparkSession, tables_dir: str) -> DataFrame:
     return library.library_region_measure(measure_library_practice_measure(spark, tables_dir),
                                           _register(spark, tables_dir))
+
+
+def practice_similarity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Practices grouped by the level and trend of their brand and high-cost statin shares."""
+    return clusters.similarity_clusters(spec_registered_measure(spark, tables_dir, DESOGESTREL),
+                               spec_registered_measure(spark, tables_dir, STATIN))
