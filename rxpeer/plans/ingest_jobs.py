@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rxpeer.operators import register
 from rxpeer.plans.workspace import output_dir
-from rxpeer.schemas import REGISTER_COLUMNS
+from rxpeer.schemas import REGISTER_COLUMNS, REGISTER_SCHEMA, RELEASE_ROW_SCHEMA
 from rxpeer.sources import csv_text, tables
 from rxpeer.sources.reports import write_table
 
@@ -44,14 +44,15 @@ def load_release_files(spark: SparkSession, lines: DataFrame, out: str) -> DataF
     quarantine_path = os.path.join(out, "quarantine")
     manifest_path = os.path.join(out, "loaded_files")
     if _exists(spark, manifest_path):
-        done = spark.read.parquet(manifest_path).select("file_name")
+        done = spark.read.schema("file_name string, lines bigint").parquet(manifest_path)
+        done = done.select("file_name")
         lines = lines.join(done, "file_name", "left_anti")
     parsed = csv_text.parse_release_lines(lines)
     _replace_partitions(csv_text.good_release_rows(parsed), facts_path, ["file_name"])
     _replace_partitions(csv_text.bad_release_lines(parsed), quarantine_path, ["file_name"])
     manifest = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"))
     _replace_partitions(manifest, manifest_path, ["file_name"])
-    facts = spark.read.parquet(facts_path)
+    facts = spark.read.schema(RELEASE_ROW_SCHEMA).parquet(facts_path)
     return facts.select(*csv_text.RELEASE_OUTPUT_COLUMNS)
 
 
@@ -98,7 +99,8 @@ def register_refresh_merge(spark: SparkSession, tables_dir: str,
     reg_path = os.path.join(out, "register")
     practices_df = tables.practices(spark, tables_dir)
     snapshot = register_snapshot(spark, tables_dir)
-    current = spark.read.parquet(reg_path) if _exists(spark, reg_path) else practices_df
+    current = (spark.read.schema(REGISTER_SCHEMA).parquet(reg_path) if _exists(spark, reg_path)
+               else practices_df)
     merged = register.refresh_merge(current, snapshot).select(*REGISTER_COLUMNS)
     merged = merged.checkpoint(eager=True)
     write_table(merged, reg_path)

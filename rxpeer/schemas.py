@@ -73,3 +73,27 @@ RELEASE_FIELD_TYPES = {
     "total_quantity": T.DecimalType(18, 3),
     "actual_cost": T.DecimalType(18, 2),
 }
+
+PRACTICE_MEASURE_SCHEMA = T.StructType([
+    T.StructField("practice", T.LongType()),
+    T.StructField("date", T.DateType()),
+    T.StructField("numerator_items", T.LongType()),
+    T.StructField("denominator_items", T.LongType()),
+    T.StructField("numerator_spend", T.DecimalType(28, 2)),
+    T.StructField("denominator_spend", T.DecimalType(28, 2)),
+    T.StructField("measure", T.DoubleType()),
+])
+
+# A parsed release line: its key and typed fields.
+RELEASE_ROW_SCHEMA = T.StructType(
+    [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())]
+    + [T.StructField(k, v) for k, v in RELEASE_FIELD_TYPES.items()])
+
+# A raw text line of a release or register file.
+LINE_SCHEMA = T.StructType([
+    T.StructField("file_name", T.StringType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("line", T.StringType()),
+])
+
+QUARANTINE_SCHEMA = T.StructType([*LINE_SCHEMA.fields, T.StructField("reason", T.StringType())])

@@ -33,10 +33,14 @@ def write_csv_report(df: DataFrame, path: str) -> None:
     """
     (df.write.mode("overwrite")
      .option("header", True).option("nullValue", "NA").option("emptyValue", "")
-     .option("escape", '"').csv(path))
+     .option("escape", '"')
+     # Text is written verbatim: names may end in a space.
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
 
 
 def read_csv_report(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read back a report written by write_csv_report with its schema."""
     return (spark.read.option("header", True).option("nullValue", "NA")
-            .option("escape", '"').schema(schema).csv(path))
+            .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False).schema(schema).csv(path))

@@ -20,7 +20,7 @@ from rxpeer.operators.extract import extract
 from rxpeer.operators.measures import practice_measure
 from rxpeer.plans.facts_table import merge_releases
 from rxpeer.plans.ingest_jobs import _exists, _replace_partitions
-from rxpeer.schemas import PRACTICE_MEASURE_COLUMNS, PRESCRIBING_SCHEMA
+from rxpeer.schemas import PRACTICE_MEASURE_COLUMNS, PRACTICE_MEASURE_SCHEMA, PRESCRIBING_SCHEMA
 from rxpeer.spec import DESOGESTREL, MeasureSpec
 from rxpeer.streaming.sources import parquet_stream
 
@@ -46,7 +46,7 @@ class MeasureUpserter:
                                   fresh["date"] == keys["date"]], "left_semi")
         months = touched.select("date").distinct()
         if _exists(spark, self.measure):
-            old = spark.read.parquet(self.measure).join(months, "date", "left_semi")
+            old = spark.read.schema(PRACTICE_MEASURE_SCHEMA).parquet(self.measure).join(months, "date", "left_semi")
             kept = old.join(keys, [old["practice"].eqNullSafe(keys["practice"]),
                                    old["date"] == keys["date"]], "left_anti")
             updated = kept.select(*PRACTICE_MEASURE_COLUMNS).unionByName(
@@ -70,7 +70,8 @@ def start_incremental_measure(spark: SparkSession, source: str, out: str,
 
 
 def current_measure(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out, "measure")).select(*PRACTICE_MEASURE_COLUMNS)
+    return (spark.read.schema(PRACTICE_MEASURE_SCHEMA).parquet(os.path.join(out, "measure"))
+            .select(*PRACTICE_MEASURE_COLUMNS))
 
 
 def incremental_practice_measure(spark: SparkSession, tables_dir: str,

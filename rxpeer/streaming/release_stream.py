@@ -19,14 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rxpeer.plans.ingest_jobs import _exists, _replace_partitions
+from rxpeer.schemas import LINE_SCHEMA, RELEASE_ROW_SCHEMA
 from rxpeer.sources import csv_text
 from rxpeer.streaming.sources import parquet_stream
 
-LINE_SCHEMA = T.StructType([
-    T.StructField("file_name", T.StringType()),
-    T.StructField("line_no", T.LongType()),
-    T.StructField("line", T.StringType()),
-])
+LANDING_SCHEMA = T.StructType([*LINE_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
 
 
 class ReleaseLineLoader:
@@ -58,7 +55,8 @@ class ReleaseLineLoader:
 
 def all_lines(spark: SparkSession, landing: str) -> DataFrame:
     """Every landed line once, whichever batches delivered it."""
-    return (spark.read.parquet(landing).select("file_name", "line_no", "line")
+    return (spark.read.schema(LANDING_SCHEMA).parquet(landing)
+            .select("file_name", "line_no", "line")
             .dropDuplicates(["file_name", "line_no"]))
 
 
@@ -66,21 +64,15 @@ def loaded_rows(spark: SparkSession, out: str) -> DataFrame:
     """Typed rows loaded so far, leaving out resent files identical to their original."""
     facts_path = os.path.join(out, "facts")
     if not _exists(spark, facts_path):
-        return spark.createDataFrame([], _typed_schema())
+        return spark.createDataFrame([], RELEASE_ROW_SCHEMA)
     landing = os.path.join(out, "landing")
     identical = (csv_text.resent_file_check(all_lines(spark, landing))
                  .filter("identical").select("file_name"))
-    facts = spark.read.parquet(facts_path).join(identical, "file_name", "left_anti")
+    facts = (spark.read.schema(RELEASE_ROW_SCHEMA).parquet(facts_path)
+             .join(identical, "file_name", "left_anti"))
     return facts.select(*csv_text.RELEASE_OUTPUT_COLUMNS)
 
 
-def _typed_schema() -> T.StructType:
-    from rxpeer.schemas import RELEASE_FIELD_TYPES
-    return T.StructType([T.StructField("file_name", T.StringType()),
-                         T.StructField("line_no", T.LongType())]
-                        + [T.StructField(k, v) for k, v in RELEASE_FIELD_TYPES.items()])
-
-
 def start_release_stream(spark: SparkSession, source: str, out: str, available_now: bool = True,
                          max_files_per_trigger: int | None = None):
     """Start the streaming load from the release-line table at source into out."""
