@@ -13,6 +13,7 @@ from rxpeer.operators import (
 from rxpeer.plans.measure_jobs import (
     desogestrel_region_measure, spec_extract, spec_registered_measure,
 )
+from rxpeer.plans.workspace import reused
 from rxpeer.sources import tables
 from rxpeer.spec import DESOGESTREL, STATIN
 
@@ -123,7 +124,7 @@ def cross_measure_correlation(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def measure_forecast_next_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next-month desogestrel brand share per practice from its recent level and the peer median."""
-    registered = spec_registered_measure(spark, tables_dir, DESOGESTREL)
+    registered = reused(spec_registered_measure(spark, tables_dir, DESOGESTREL))
     return trajectories.forecast_next_month(registered, benchmarks.deciles(registered))
 
 

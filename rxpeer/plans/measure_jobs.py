@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rxpeer.operators import benchmarks, costs, rollups
 from rxpeer.operators.extract import extract
 from rxpeer.operators.measures import practice_measure, with_register
-from rxpeer.plans.workspace import output_dir
+from rxpeer.plans.workspace import output_dir, reused
 from rxpeer.schemas import REGISTERED_MEASURE_COLUMNS
 from rxpeer.sources import tables
 from rxpeer.sources.reports import write_and_read, write_csv_report
@@ -47,7 +47,7 @@ def spec_deciles(spark: SparkSession, tables_dir: str, spec: MeasureSpec) -> Dat
 
 def spec_panel(spark: SparkSession, tables_dir: str, spec: MeasureSpec,
                region: str | None, keep_region: bool = False) -> DataFrame:
-    registered = spec_registered_measure(spark, tables_dir, spec)
+    registered = reused(spec_registered_measure(spark, tables_dir, spec))
     return benchmarks.panel(registered, benchmarks.deciles(registered), region, keep_region)
 
 
@@ -300,17 +300,17 @@ def practice_percentile_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def practice_decile_band(spark: SparkSession, tables_dir: str) -> DataFrame:
-    registered = spec_registered_measure(spark, tables_dir, DESOGESTREL)
+    registered = reused(spec_registered_measure(spark, tables_dir, DESOGESTREL))
     return benchmarks.decile_band(registered, benchmarks.deciles(registered))
 
 
 def practice_gap_to_median(spark: SparkSession, tables_dir: str) -> DataFrame:
-    registered = spec_registered_measure(spark, tables_dir, DESOGESTREL)
+    registered = reused(spec_registered_measure(spark, tables_dir, DESOGESTREL))
     return benchmarks.gap_to_median(registered, benchmarks.deciles(registered))
 
 
 def persistent_high_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    registered = spec_registered_measure(spark, tables_dir, DESOGESTREL)
+    registered = reused(spec_registered_measure(spark, tables_dir, DESOGESTREL))
     return benchmarks.persistent_high_outliers(registered, benchmarks.deciles(registered))
 
 

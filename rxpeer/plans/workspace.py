@@ -37,3 +37,18 @@ def output_dir(spark: SparkSession, job: str, out_dir: str | None = None,
         return out_dir
     key = hashlib.sha1(os.path.abspath(tables_dir or "").encode()).hexdigest()[:12]
     return os.path.join(checkpoint_root(spark), "rxpeer", job, key)
+
+
+def reused(df):
+    """Materialise a DataFrame that several branches of one query read.
+
+    Spark reuses a shuffle only between identical sub-plans; branches that
+    prune different columns from the same practice-month table would each
+    re-read and re-aggregate the facts. A reliable checkpoint in the
+    session's checkpoint folder computes it once and cuts the lineage, so
+    the branches also survive the loss of the executors that computed it.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_root(df.sparkSession))
+    return df.checkpoint(eager=True)

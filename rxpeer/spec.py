@@ -44,15 +44,15 @@ class MeasureSpec:
 # Stem shared by every high-cost statin prefix (chapter 2, section 12).
 STATIN_STEM = "0212000"
 
-# High-cost statin suffixes as the analysis coded them. Two are nine
-# characters long and match no 15-character code, and B0AAADAD picks the
-# 80mg tablet where the prose meant the 60mg one.
+# High-cost statin suffixes, the coded list. Two are nine characters long
+# and match no 15-character code, and B0AAADAD picks the 80mg tablet where
+# the documented list has the 60mg one (B0AAAPAP).
 STATIN_HIGH_COST_CODED = (
     "AA", "ACBB", "B0BB", "M0BB", "ACAAA", "B0AAAALAL", "B0AAAMAM", "B0AAAANAN",
     "B0AAADAD", "M0AAADAD", "M0BC", "X0BB", "Y0AAAKAK", "Y0AAALAL", "Y0BB",
 )
 
-# The same list as the analysis described it in prose.
+# High-cost statin suffixes, the documented list.
 STATIN_HIGH_COST_DOCUMENTED = (
     "AA", "ACBB", "B0BB", "M0BB", "ACAAA", "B0AAALAL", "B0AAAMAM", "B0AAANAN",
     "B0AAAPAP", "M0AAADAD", "M0BC", "X0BB", "Y0AAAKAK", "Y0AAALAL", "Y0BB",
