@@ -142,9 +142,15 @@ def decile_band(registered: DataFrame, decile_df: DataFrame) -> DataFrame:
 def gap_to_median(registered: DataFrame, decile_df: DataFrame) -> DataFrame:
     """Distance of each practice-month from the month's median measure."""
     joined = registered.join(_median_of(decile_df), "date", "left")
+    # The difference is taken in decimals: the median of 3-place measures has
+    # at most 4 places, so a gap such as -4.7255 is an exact tie and rounds to
+    # even, which a binary difference would miss.
+    exact = T.DecimalType(24, 6)
+    gap_value = F.bround(F.col("measure").cast(exact) - F.col("median").cast(exact), 3).cast(
+        T.DoubleType())
     return joined.select(
         "practice", "date", "measure", "median",
-        F.bround(F.col("measure") - F.col("median"), 3).alias("gap"), "denominator_items")
+        gap_value.alias("gap"), "denominator_items")
 
 
 def anomaly_flags(registered: DataFrame, threshold: float = 3.5) -> DataFrame:

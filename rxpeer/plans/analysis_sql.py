@@ -41,3 +41,287 @@ REGION_POTENTIAL_SAVINGS_SQL = "WITH " + _SAVINGS + """
 SELECT r.LCG, s.date, count(*) AS practices, sum(s.brand_cost) AS brand_cost, sum(s.saving) AS saving
 FROM savings s JOIN practices r ON s.practice = r.PracNo GROUP BY r.LCG, s.date"""
 
+
+_FACT_COLUMNS = """practice, year, month, bnf_code, bnf_name, vmp_nm, amp_nm, bnf_chapter, bnf_section,
+       bnf_paragraph, bnf_subparagraph, total_items, total_quantity, actual_cost, published_at"""
+
+INVALID_MONTH_ROWS_SQL = f"""
+SELECT {_FACT_COLUMNS} FROM prescribing
+WHERE year IS NULL OR month IS NULL OR month NOT BETWEEN 1 AND 12"""
+
+CODE_HIERARCHY_MISMATCH_SQL = f"""
+SELECT {_FACT_COLUMNS} FROM prescribing
+WHERE bnf_code IS NOT NULL AND (
+  length(bnf_code) < 7 OR NOT regexp_matches(left(bnf_code, 7), '^[0-9]{{7}}$')
+  OR (CASE WHEN regexp_matches(left(bnf_code, 7), '^[0-9]{{7}}$') THEN
+        coalesce(bnf_chapter <> CAST(substr(bnf_code, 1, 2) AS INTEGER), false)
+        OR coalesce(bnf_section <> CAST(substr(bnf_code, 3, 2) AS INTEGER), false)
+        OR coalesce(bnf_paragraph <> CAST(substr(bnf_code, 5, 2) AS INTEGER), false)
+        OR coalesce(bnf_subparagraph <> CAST(substr(bnf_code, 7, 1) AS INTEGER), false)
+      ELSE false END))"""
+
+EXACT_DUPLICATE_ROWS_SQL = f"""
+SELECT {_FACT_COLUMNS}, count(*) AS copies FROM prescribing
+GROUP BY ALL HAVING count(*) > 1"""
+
+PRACTICE_MONTH_TOTALS_SQL = f"""WITH {_DATED.strip()}
+SELECT practice, date, count(*) AS rows, {_strict('total_items')}, {_strict('total_quantity')},
+       {_strict('actual_cost')}
+FROM dated WHERE date IS NOT NULL GROUP BY practice, date"""
+
+FACTS_QUALITY_PROFILE_SQL = """
+WITH p AS (SELECT * FROM prescribing), n AS (SELECT count(*) AS rows FROM p)
+SELECT 'practice' AS column_name, n.rows, (SELECT count(*) FROM p WHERE practice IS NULL) AS nulls, 0 AS sentinels, 0 AS out_of_range FROM n
+UNION ALL SELECT 'year', n.rows, (SELECT count(*) FROM p WHERE year IS NULL), 0, 0 FROM n
+UNION ALL SELECT 'month', n.rows, (SELECT count(*) FROM p WHERE month IS NULL), 0, (SELECT count(*) FROM p WHERE month NOT BETWEEN 1 AND 12) FROM n
+UNION ALL SELECT 'bnf_code', n.rows, (SELECT count(*) FROM p WHERE bnf_code IS NULL), (SELECT count(*) FROM p WHERE bnf_code IN ('NULL', 'NA')), 0 FROM n
+UNION ALL SELECT 'bnf_name', n.rows, (SELECT count(*) FROM p WHERE bnf_name IS NULL), (SELECT count(*) FROM p WHERE bnf_name IN ('NULL', 'NA')), 0 FROM n
+UNION ALL SELECT 'vmp_nm', n.rows, (SELECT count(*) FROM p WHERE vmp_nm IS NULL), (SELECT count(*) FROM p WHERE vmp_nm IN ('NULL', 'NA')), 0 FROM n
+UNION ALL SELECT 'amp_nm', n.rows, (SELECT count(*) FROM p WHERE amp_nm IS NULL), (SELECT count(*) FROM p WHERE amp_nm IN ('NULL', 'NA')), 0 FROM n
+UNION ALL SELECT 'bnf_chapter', n.rows, (SELECT count(*) FROM p WHERE bnf_chapter IS NULL), 0, 0 FROM n
+UNION ALL SELECT 'bnf_section', n.rows, (SELECT count(*) FROM p WHERE bnf_section IS NULL), 0, 0 FROM n
+UNION ALL SELECT 'bnf_paragraph', n.rows, (SELECT count(*) FROM p WHERE bnf_paragraph IS NULL), 0, 0 FROM n
+UNION ALL SELECT 'bnf_subparagraph', n.rows, (SELECT count(*) FROM p WHERE bnf_subparagraph IS NULL), 0, 0 FROM n
+UNION ALL SELECT 'total_items', n.rows, (SELECT count(*) FROM p WHERE total_items IS NULL), 0, (SELECT count(*) FROM p WHERE total_items < 0) FROM n
+UNION ALL SELECT 'total_quantity', n.rows, (SELECT count(*) FROM p WHERE total_quantity IS NULL), 0, (SELECT count(*) FROM p WHERE total_quantity < 0) FROM n
+UNION ALL SELECT 'actual_cost', n.rows, (SELECT count(*) FROM p WHERE actual_cost IS NULL), 0, (SELECT count(*) FROM p WHERE actual_cost < 0) FROM n
+UNION ALL SELECT 'published_at', n.rows, (SELECT count(*) FROM p WHERE published_at IS NULL), 0, 0 FROM n"""
+
+REGISTER_QUALITY_REPORT_SQL = """
+WITH flagged AS (
+  SELECT PracNo, list_filter([
+    CASE WHEN PracticeName IS NULL OR PracticeName = 'NULL' THEN 'null_name' END,
+    CASE WHEN Address3 IS NULL OR Address3 = '' THEN 'blank_address3' END,
+    CASE WHEN starts_with(PracticeName, ' ') OR starts_with(Address1, ' ') OR starts_with(Address2, ' ')
+           OR starts_with(Address3, ' ') OR starts_with(Postcode, ' ') OR starts_with(LCG, ' ')
+         THEN 'leading_space' END,
+    CASE WHEN LCG IS NULL OR trim(LCG) NOT IN ('Belfast', 'Northern', 'Southern', 'Western', 'South Eastern')
+         THEN 'lcg_unknown' END,
+    CASE WHEN LCG <> trim(LCG) THEN 'lcg_untrimmed' END], lambda x: x IS NOT NULL) AS issues
+  FROM practices
+)
+SELECT * FROM flagged WHERE len(issues) > 0"""
+
+PRACTICE_LIFECYCLE_SQL = f"""WITH {_DATED.strip()},
+d AS (SELECT * FROM dated WHERE date IS NOT NULL AND practice IS NOT NULL),
+per AS (SELECT practice, min(date) AS first_date, max(date) AS last_date, count(DISTINCT date) AS months
+        FROM d GROUP BY practice)
+SELECT per.*, per.practice IN (SELECT PracNo FROM practices) AS registered,
+       first_date > (SELECT min(date) FROM d) AS open_in_span,
+       last_date < (SELECT max(date) FROM d) AS closed_in_span
+FROM per"""
+
+UNREGISTERED_PRACTICE_ACTIVITY_SQL = f"""WITH {_DATED.strip()}
+SELECT practice, count(*) AS rows, count(DISTINCT date) AS months, min(date) AS first_date,
+       max(date) AS last_date, sum(total_items) AS total_items, sum(actual_cost) AS actual_cost
+FROM dated
+WHERE practice IS NULL OR practice NOT IN (SELECT PracNo FROM practices)
+GROUP BY practice"""
+
+RELEASE_REVISION_LOG_SQL = """
+WITH per AS (
+  SELECT year, month, published_at, count(*) AS rows, count(DISTINCT practice) AS practices,
+         coalesce(sum(total_items), 0) AS total_items, coalesce(sum(actual_cost), 0) AS actual_cost
+  FROM prescribing GROUP BY year, month, published_at
+)
+SELECT year, month, published_at,
+       CAST(row_number() OVER (PARTITION BY year, month ORDER BY published_at) AS INTEGER) AS revision,
+       row_number() OVER (PARTITION BY year, month ORDER BY published_at) > 1 AS is_reissue,
+       rows, practices, total_items, actual_cost
+FROM per"""
+
+REISSUE_REVISION_IMPACT_SQL = f"""
+WITH rel AS (
+  SELECT practice, year, month, published_at, {_strict('total_items')}, {_strict('actual_cost')}
+  FROM prescribing WHERE practice IS NOT NULL AND year IS NOT NULL AND month IS NOT NULL
+  GROUP BY practice, year, month, published_at
+),
+pm AS (
+  SELECT practice, year, month, min(published_at) AS first_published_at,
+         max(published_at) AS latest_published_at, count(*) AS n
+  FROM rel GROUP BY practice, year, month
+)
+SELECT pm.practice, pm.year, pm.month, first_published_at, latest_published_at,
+       f.total_items AS first_items, l.total_items AS latest_items,
+       l.total_items - f.total_items AS items_change,
+       f.actual_cost AS first_cost, l.actual_cost AS latest_cost
+FROM pm
+JOIN rel f ON f.practice = pm.practice AND f.year = pm.year AND f.month = pm.month
+          AND f.published_at = pm.first_published_at
+JOIN rel l ON l.practice = pm.practice AND l.year = pm.year AND l.month = pm.month
+          AND l.published_at = pm.latest_published_at
+WHERE pm.n >= 2"""
+
+TOP_SPEND_PRESENTATIONS_SQL = f"""WITH {_DATED.strip()},
+per AS (SELECT date, bnf_code, sum(actual_cost) AS actual_cost FROM dated
+        WHERE date IS NOT NULL AND bnf_code IS NOT NULL GROUP BY date, bnf_code),
+ranked AS (SELECT date, CAST(row_number() OVER (PARTITION BY date
+                  ORDER BY actual_cost DESC NULLS LAST, bnf_code) AS INTEGER) AS rank, bnf_code, actual_cost
+           FROM per)
+SELECT * FROM ranked WHERE rank <= 10"""
+
+TOP_BRAND_SPEND_PRACTICES_SQL = f"""WITH {_DESOGESTREL_REGISTERED.strip()},
+ranked AS (SELECT LCG, date, CAST(row_number() OVER (PARTITION BY LCG, date
+                  ORDER BY numerator_spend DESC NULLS LAST, practice) AS INTEGER) AS rank,
+                  practice, numerator_spend, measure FROM registered)
+SELECT * FROM ranked WHERE rank <= 5"""
+
+REGION_RANK_BY_MONTH_SQL = f"""WITH region AS (
+{_region(_DESOGESTREL_REGISTERED).replace(' ORDER BY date', '')}
+)
+SELECT date, LCG, measure,
+       CAST(rank() OVER (PARTITION BY date ORDER BY measure DESC) AS INTEGER) AS rank,
+       CAST(count(*) OVER (PARTITION BY date) AS INTEGER) AS regions
+FROM region WHERE measure IS NOT NULL"""
+
+MONTH_OVER_MONTH_CHANGE_SQL = f"""WITH {_DESOGESTREL_REGISTERED.strip()},
+prev AS (SELECT practice, date, measure,
+                lag(date) OVER (PARTITION BY practice ORDER BY date) AS previous_date,
+                lag(measure) OVER (PARTITION BY practice ORDER BY date) AS previous_measure
+         FROM registered)
+SELECT practice, date, measure, previous_date, previous_measure,
+       round_even(CAST(measure AS DECIMAL(18,3)) - CAST(previous_measure AS DECIMAL(18,3)), 3) AS change,
+       CAST(date_diff('month', previous_date, date) AS INTEGER) AS months_since
+FROM prev"""
+
+PRACTICE_TREND_SLOPE_SQL = f"""WITH {_DESOGESTREL_REGISTERED.strip()},
+pts AS (SELECT practice, CAST(date_diff('month', DATE '2013-06-01', date) AS DOUBLE) AS x, measure AS y
+        FROM registered WHERE measure IS NOT NULL)
+SELECT practice, count(*) AS points,
+       CASE WHEN min(x) < max(x) THEN regr_slope(y, x) END AS slope,
+       CASE WHEN min(x) < max(x) THEN regr_intercept(y, x) END AS intercept
+FROM pts GROUP BY practice HAVING count(*) >= 3"""
+
+PRACTICE_SWITCH_MONTH_SQL = f"""WITH {_DESOGESTREL_REGISTERED.strip()},
+r AS (SELECT practice, date, measure,
+             max(measure) OVER (PARTITION BY practice ORDER BY date
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS peak_before
+      FROM registered WHERE measure IS NOT NULL),
+hits AS (SELECT * FROM r WHERE measure < 10 AND peak_before >= 50),
+firsts AS (SELECT practice, min(date) AS switch_date FROM hits GROUP BY practice)
+SELECT f.practice, f.switch_date, h.peak_before, h.measure AS measure_at_switch
+FROM firsts f JOIN hits h ON h.practice = f.practice AND h.date = f.switch_date"""
+
+PRACTICE_MONTH_GAPS_SQL = f"""WITH {_DESOGESTREL_REGISTERED.strip()},
+per AS (SELECT practice, min(date) AS first_date, max(date) AS last_date, count(DISTINCT date) AS present,
+               list(date) AS seen FROM registered GROUP BY practice),
+full_span AS (SELECT *, date_diff('month', first_date, last_date) + 1 AS expected FROM per)
+SELECT practice, first_date, last_date, present, expected, expected - present AS missing,
+       list_sort(list_filter(
+         [CAST(d AS DATE) FOR d IN generate_series(CAST(first_date AS TIMESTAMP), CAST(last_date AS TIMESTAMP), INTERVAL 1 MONTH)],
+         lambda d: NOT list_contains(seen, d))) AS missing_dates
+FROM full_span WHERE expected - present > 0"""
+
+PRACTICE_PERCENTILE_RANK_SQL = f"""WITH {_DESOGESTREL_REGISTERED.strip()},
+ranked AS (SELECT practice, date, measure,
+                  rank() OVER (PARTITION BY date ORDER BY measure) AS rank,
+                  count(*) OVER (PARTITION BY date) AS n
+           FROM registered WHERE measure IS NOT NULL)
+SELECT r.practice, r.date, r.measure, k.rank,
+       CASE WHEN k.n = 1 THEN 0.0 WHEN k.n IS NOT NULL THEN (k.rank - 1) / (k.n - 1) END AS percent_rank
+FROM registered r LEFT JOIN ranked k ON k.practice = r.practice AND k.date = r.date"""
+
+PRACTICE_DECILE_BAND_SQL = f"""WITH {_deciles(_DESOGESTREL_REGISTERED)},
+banded AS (
+  SELECT r.practice, r.date, r.LCG, r.measure,
+         CASE WHEN r.measure IS NOT NULL THEN 1 + (SELECT count(*) FROM deciles d
+              WHERE d.date = r.date AND d.measure IS NOT NULL AND d.measure < r.measure) END AS band
+  FROM registered r
+)
+SELECT practice, date, LCG, measure, CAST(band AS INTEGER) AS band,
+       CASE WHEN band IS NOT NULL THEN band = 10 END AS in_top_band
+FROM banded"""
+
+PRACTICE_GAP_TO_MEDIAN_SQL = f"""WITH {_deciles(_DESOGESTREL_REGISTERED)}
+SELECT r.practice, r.date, r.measure, d.measure AS median,
+       round_even(CAST(r.measure AS DECIMAL(18,4)) - CAST(d.measure AS DECIMAL(18,4)), 3) AS gap, r.denominator_items
+FROM registered r LEFT JOIN deciles d ON d.date = r.date AND d.stat = 'median'"""
+
+PERSISTENT_HIGH_OUTLIERS_SQL = f"""WITH {_deciles(_DESOGESTREL_REGISTERED)},
+high AS (
+  SELECT r.practice, r.date, year(r.date) * 12 + month(r.date) AS mi
+  FROM registered r JOIN deciles d ON d.date = r.date AND d.stat = 'percentile90'
+  WHERE r.measure IS NOT NULL AND d.measure IS NOT NULL AND r.measure > d.measure
+),
+runs AS (SELECT practice, date, mi - row_number() OVER (PARTITION BY practice ORDER BY mi) AS grp FROM high)
+SELECT practice, min(date) AS run_start, max(date) AS run_end, CAST(count(*) AS INTEGER) AS months
+FROM runs GROUP BY practice, grp HAVING count(*) >= 3"""
+
+MEASURE_ANOMALY_FLAGS_SQL = f"""WITH {_DESOGESTREL_REGISTERED.strip()},
+r AS (SELECT practice, date, measure FROM registered WHERE measure IS NOT NULL),
+med AS (SELECT date, median(measure) AS median FROM r GROUP BY date),
+dev AS (SELECT r.*, med.median FROM r JOIN med USING (date)),
+mad AS (SELECT date, median(abs(measure - median)) AS mad FROM dev GROUP BY date),
+scored AS (SELECT dev.*, mad.mad,
+                  CASE WHEN mad.mad <> 0 THEN (measure - median) / (1.4826 * mad.mad) END AS score
+           FROM dev JOIN mad USING (date))
+SELECT practice, date, measure, median, mad, score,
+       CASE WHEN score > 0 THEN 'high' ELSE 'low' END AS direction
+FROM scored WHERE abs(score) > 3.5"""
+
+CROSS_MEASURE_CORRELATION_SQL = f"""WITH d AS (
+  WITH {_DESOGESTREL_REGISTERED.strip()} SELECT practice, date, measure FROM registered
+), s AS (
+  WITH {_STATIN_REGISTERED.strip()} SELECT practice, date, measure FROM registered
+), pairs AS (
+  SELECT d.practice, d.measure AS x, s.measure AS y FROM d JOIN s USING (practice, date)
+  WHERE d.measure IS NOT NULL AND s.measure IS NOT NULL
+)
+SELECT practice, count(*) AS pairs,
+       CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS correlation
+FROM pairs GROUP BY practice HAVING count(*) >= 3"""
+
+_LIBRARY = f"""{_DATED.strip()},
+prefixes AS (SELECT DISTINCT measure AS measure_name, role, prefix FROM measure_prefixes),
+roles AS (
+  SELECT c.bnf_code, p.measure_name,
+         bool_or(p.role = 'numerator') AS is_num, bool_or(p.role = 'denominator') AS is_den
+  FROM (SELECT DISTINCT bnf_code FROM dated WHERE bnf_code IS NOT NULL AND date IS NOT NULL) c
+  JOIN prefixes p ON starts_with(c.bnf_code, p.prefix)
+  GROUP BY c.bnf_code, p.measure_name
+),
+joined AS (SELECT d.*, r.measure_name, r.is_num, r.is_den
+           FROM dated d JOIN roles r USING (bnf_code) WHERE d.date IS NOT NULL),
+library AS (
+  SELECT measure_name, practice, date,
+    CASE WHEN count(*) FILTER (WHERE is_num AND total_items IS NULL) = 0
+         THEN coalesce(sum(total_items) FILTER (WHERE is_num), 0) END AS numerator_items,
+    CASE WHEN count(*) FILTER (WHERE is_den AND total_items IS NULL) = 0
+         THEN coalesce(sum(total_items) FILTER (WHERE is_den), 0) END AS denominator_items,
+    CASE WHEN count(*) FILTER (WHERE is_num AND actual_cost IS NULL) = 0
+         THEN coalesce(sum(actual_cost) FILTER (WHERE is_num), 0) END AS numerator_spend,
+    CASE WHEN count(*) FILTER (WHERE is_den AND actual_cost IS NULL) = 0
+         THEN coalesce(sum(actual_cost) FILTER (WHERE is_den), 0) END AS denominator_spend
+  FROM joined GROUP BY measure_name, practice, date
+),
+library_measure AS (
+  SELECT *, {share_sql('numerator_items', 'denominator_items')} AS measure FROM library
+)"""
+
+MEASURE_LIBRARY_PRACTICE_MEASURE_SQL = "WITH " + _LIBRARY + "\nSELECT * FROM library_measure"
+
+MEASURE_LIBRARY_REGION_MEASURE_SQL = f"""WITH {_LIBRARY},
+regional AS (
+  SELECT m.measure_name, p.LCG, m.date,
+         {_strict('m.numerator_items').replace(' AS m.numerator_items', ' AS numerator_items')},
+         {_strict('m.denominator_items').replace(' AS m.denominator_items', ' AS denominator_items')},
+         {_strict('m.numerator_spend').replace(' AS m.numerator_spend', ' AS numerator_spend')},
+         {_strict('m.denominator_spend').replace(' AS m.denominator_spend', ' AS denominator_spend')}
+  FROM library_measure m JOIN practices p ON m.practice = p.PracNo
+  GROUP BY m.measure_name, p.LCG, m.date
+)
+SELECT *, {share_sql('numerator_items', 'denominator_items')} AS measure_value,
+          {share_sql('numerator_spend', 'denominator_spend', 2)} AS measure_spend
+FROM regional"""
+
+_STATS = ("percentile10", "percentile20", "percentile30", "percentile40", "median",
+          "percentile60", "percentile70", "percentile80", "percentile90")
+
+MEASURE_LIBRARY_DECILES_SQL = f"""WITH {_LIBRARY},
+reg AS (SELECT * FROM library_measure WHERE practice IN (SELECT PracNo FROM practices)),
+qs AS (SELECT measure_name, date,
+              quantile_cont(measure, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]) AS q
+       FROM reg GROUP BY measure_name, date)
+""" + "\nUNION ALL\n".join(
+    f"SELECT measure_name, date, '{s}' AS stat, q[{i + 1}] AS value FROM qs"
+    for i, s in enumerate(_STATS))
