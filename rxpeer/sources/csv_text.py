@@ -33,8 +33,13 @@ def without_cr(line: str | Column = "line") -> Column:
 
 
 def split_fields(text: Column) -> Column:
-    """Raw fields of a CSV line: split on commas outside double quotes, quotes kept."""
-    return F.split(text, _OUTSIDE_QUOTES_COMMA, -1)
+    """Raw fields of a CSV line: split on commas outside double quotes, quotes kept.
+
+    Most lines hold no quote at all and take a plain comma split; only lines
+    with a quote pay for the quote-aware regular expression.
+    """
+    return F.when(F.instr(text, '"') == 0, F.split(text, ",", -1)).otherwise(
+        F.split(text, _OUTSIDE_QUOTES_COMMA, -1))
 
 
 def is_quoted(field: Column) -> Column:
@@ -48,11 +53,18 @@ def unquote(field: Column) -> Column:
 
 
 def field_value(field: Column, na_is_null: bool) -> Column:
-    """Text of one raw field: null when empty (or an unquoted NA, if asked), else unquoted."""
-    empty = field.isNull() | (field == "") | (field == '""')
+    """Text of one raw field: null when empty (or an unquoted NA, if asked), else unquoted.
+
+    Unquoted fields, by far the most common, pass through after two
+    comparisons; only a field that starts with a quote is unquoted.
+    """
+    empty = field.isNull() | (field == "")
     if na_is_null:
         empty = empty | (field == "NA")
-    return F.when(~empty, unquote(field))
+    quoted = field.startswith('"')
+    return (F.when(empty, F.lit(None).cast("string"))
+            .when(quoted, F.when(field != '""', unquote(field)))
+            .otherwise(field))
 
 
 def header_name(field: Column) -> Column:
@@ -74,6 +86,15 @@ def release_headers(lines: DataFrame) -> DataFrame:
         "file_name", F.transform(split_fields(F.col("text")), header_name).alias("header"))
 
 
+def _header_positions(lines: DataFrame) -> DataFrame:
+    """One row per file: its header and, per prescribing column, its 1-based position (0 if absent)."""
+    heads = release_headers(lines)
+    return heads.select(
+        "file_name", "header",
+        *[F.coalesce(F.array_position(F.col("header"), F.lit(n)), F.lit(0)).cast("int")
+          .alias(f"pos_{n}") for n in RELEASE_FIELD_TYPES])
+
+
 def parse_release_lines(lines: DataFrame) -> DataFrame:
     """Every non-blank data line with its typed fields, a good flag and the reason it is bad.
 
@@ -82,43 +103,42 @@ def parse_release_lines(lines: DataFrame) -> DataFrame:
     count differs from the header's or a numeric field does not parse as a
     number of its type. Months outside 1-12 are kept as read.
 
-    The work is staged in separate projections (split, pick, unquote, cast,
-    judge) so that each field is computed once and referenced by name; one
-    nested expression would repeat the split and casts in every branch.
+    Column positions are worked out once per file on the header table. Each
+    line is split once and all its fields are unquoted in one array
+    transform, so the per-line code stays small; a projection holding the
+    unquoting logic of every field would compile into a method too large for
+    the JVM to optimise.
     """
     rows = _classified(lines).filter(~F.col("is_header") & ~F.col("is_blank"))
-    rows = rows.join(release_headers(lines), "file_name", "left")
-    base = ["file_name", "line_no", "text"]
-    staged = rows.select(*base, "header", split_fields(F.col("text")).alias("fields"))
+    rows = rows.join(_header_positions(lines), "file_name", "left")
     names = list(RELEASE_FIELD_TYPES)
-    staged = staged.select(
-        *base, "header", "fields",
-        *[F.coalesce(F.array_position(F.col("header"), F.lit(n)), F.lit(0)).cast("int")
-          .alias(f"pos_{n}") for n in names])
-    staged = staged.select(
-        *base, "header", "fields",
-        *[F.when(F.col(f"pos_{n}") > 0, F.try_element_at(F.col("fields"), F.col(f"pos_{n}")))
-          .alias(f"raw_{n}") for n in names])
-    staged = staged.select(
-        *base, "header", "fields",
-        *[field_value(F.col(f"raw_{n}"), na_is_null=True).alias(f"txt_{n}") for n in names])
-    typed = []
-    for n, dtype in RELEASE_FIELD_TYPES.items():
-        txt = F.col(f"txt_{n}")
-        typed.append((txt if isinstance(dtype, T.StringType) else txt.try_cast(dtype)).alias(n))
-    staged = staged.select(*base, "header", "fields",
-                           *[F.col(f"txt_{n}") for n in NUMERIC_FIELDS], *typed)
-    bad_numbers = F.filter(
-        F.array(*[F.when(F.col(f"txt_{n}").isNotNull() & F.col(n).isNull(), F.lit(n))
-                  for n in NUMERIC_FIELDS]),
-        lambda x: x.isNotNull())
-    count_ok = F.col("header").isNotNull() & (F.size("fields") == F.size("header"))
-    reason = (F.when(F.col("header").isNull(), F.lit("no header"))
-              .when(~count_ok, F.concat(F.lit("field count "), F.size("fields").cast("string"),
-                                        F.lit(" != "), F.size("header").cast("string")))
-              .when(F.size(bad_numbers) > 0,
-                    F.concat(F.lit("not a number: "), F.array_join(bad_numbers, ","))))
-    return _settled(staged.select(*base, *names, reason.alias("reason")))
+    fields = split_fields(F.col("text"))
+    staged = rows.select(
+        "file_name", "line_no", "text",
+        F.when(F.col("header").isNotNull(), F.size("header")).alias("header_size"),
+        *[f"pos_{n}" for n in names], F.size(fields).alias("field_count"),
+        F.transform(fields, lambda f: field_value(f, na_is_null=True)).alias("values"))
+    texts = {n: F.when(F.col(f"pos_{n}") > 0, F.try_element_at(F.col("values"), F.col(f"pos_{n}")))
+             for n in names}
+    staged = staged.select("file_name", "line_no", "text", "header_size", "field_count",
+                           *[t.alias(f"txt_{n}") for n, t in texts.items()])
+    staged = staged.select(*staged.columns, *[_cast(n).alias(n) for n in names])
+    # concat_ws skips nulls, so this lists the fields that failed to parse.
+    bad_numbers = F.concat_ws(",", *[
+        F.when(F.col(f"txt_{n}").isNotNull() & F.col(n).isNull(), F.lit(n))
+        for n in NUMERIC_FIELDS])
+    count_ok = F.col("header_size").isNotNull() & (F.col("field_count") == F.col("header_size"))
+    reason = (F.when(F.col("header_size").isNull(), F.lit("no header"))
+              .when(~count_ok, F.concat(F.lit("field count "), F.col("field_count").cast("string"),
+                                        F.lit(" != "), F.col("header_size").cast("string")))
+              .when(bad_numbers != "", F.concat(F.lit("not a number: "), bad_numbers)))
+    return _settled(staged.select("file_name", "line_no", "text", *names, reason.alias("reason")))
+
+
+def _cast(name: str) -> Column:
+    dtype = RELEASE_FIELD_TYPES[name]
+    text = F.col(f"txt_{name}")
+    return text if isinstance(dtype, T.StringType) else text.try_cast(dtype)
 
 
 def _settled(df: DataFrame) -> DataFrame:
