@@ -8,7 +8,7 @@ fact rows there are; all nine quantiles come from one aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -74,25 +74,27 @@ def _member_months(members: DataFrame, decile_df: DataFrame) -> DataFrame:
 
 
 def panel(registered: DataFrame, decile_df: DataFrame, region: str | None = None,
-          keep_region: bool = False) -> DataFrame:
+          keep_region: bool = False, keys: tuple[str, ...] = ()) -> DataFrame:
     """Each member practice's own monthly measure stacked with all months' decile lines.
 
     Members are practices of `registered` whose LCG equals `region` exactly,
     or every practice when region is None. A member's own rows carry stat
     'measure' and series 'Measure'; it also gets, for every row of the
     all-region deciles, that date, stat and value with series 'Quantiles'.
+    keys (such as a measure name) are columns of both inputs: a member is a
+    (keys, practice) and meets the decile rows of its own keys only.
     """
     own = registered
     if region is not None:
         own = own.filter(F.col("LCG") == F.lit(region))
-    region_cols = ["LCG"] if keep_region else []
+    region_cols = [*keys, "LCG"] if keep_region else list(keys)
     own_rows = own.select(
         *region_cols, "practice", "date", F.lit("measure").alias("stat"),
         F.lit("Measure").alias("series"), F.col("measure").cast(T.DoubleType()).alias("value"))
     members = own.select(*region_cols, "practice").distinct()
     grid = _member_months(members, decile_df)
-    bench = decile_df.select("date", "stat", F.col("measure").alias("value"))
-    bench_rows = grid.join(bench, "date").select(
+    bench = decile_df.select(*keys, "date", "stat", F.col("measure").alias("value"))
+    bench_rows = grid.join(bench, [*keys, "date"]).select(
         *region_cols, "practice", "date", "stat", F.lit("Quantiles").alias("series"), "value")
     return own_rows.unionByName(bench_rows)
 
@@ -193,3 +195,41 @@ def persistent_high_outliers(registered: DataFrame, decile_df: DataFrame,
     return out.filter(F.col("months") >= min_months).select(
         "practice", "run_start", "run_end", "months")
 
+
+
+def wilson_interval(k: Column, n: Column, z: float) -> tuple[Column, Column]:
+    """Wilson score interval of the proportion k / n, in percent; null unless 0 <= k <= n and n > 0."""
+    kd, nd = k.cast(T.DoubleType()), n.cast(T.DoubleType())
+    ok = k.isNotNull() & n.isNotNull() & (n > 0) & (k >= 0) & (k <= n)
+    p = kd / nd
+    z2 = z * z
+    scale = F.lit(1.0) + F.lit(z2) / nd
+    centre = (p + F.lit(z2 / 2.0) / nd) / scale
+    half = F.lit(z) * F.sqrt(p * (F.lit(1.0) - p) / nd + F.lit(z2 / 4.0) / (nd * nd)) / scale
+    lower = F.when(ok, F.bround(F.greatest(centre - half, F.lit(0.0)) * 100.0, 3))
+    upper = F.when(ok, F.bround(F.least(centre + half, F.lit(1.0)) * 100.0, 3))
+    return lower, upper
+
+
+def share_interval(registered: DataFrame, decile_df: DataFrame, z: float = 1.96) -> DataFrame:
+    """Each practice-month's item share with its Wilson interval, read against the decile lines.
+
+    reading is 'above_p90' when the whole interval lies above the month's 90th
+    percentile, 'below_p10' when it lies below the 10th, 'within' otherwise,
+    and null without an interval; a small denominator widens the interval and
+    so keeps a practice from being flagged on a handful of items.
+    """
+    lines = decile_df.groupBy("date").agg(
+        F.max(F.when(F.col("stat") == "percentile10", F.col("measure"))).alias("percentile10"),
+        F.max(F.when(F.col("stat") == "percentile90", F.col("measure"))).alias("percentile90"))
+    lower, upper = wilson_interval(F.col("numerator_items"), F.col("denominator_items"), z)
+    rows = registered.select("practice", "date", "LCG", "numerator_items", "denominator_items",
+                             "measure", lower.alias("lower"), upper.alias("upper"))
+    out = rows.join(lines, "date", "left")
+    reading = (F.when(F.col("lower").isNull(), F.lit(None).cast(T.StringType()))
+               .when(F.col("lower") > F.col("percentile90"), F.lit("above_p90"))
+               .when(F.col("upper") < F.col("percentile10"), F.lit("below_p10"))
+               .otherwise(F.lit("within")))
+    return out.select("practice", "date", "LCG", "numerator_items", "denominator_items",
+                      "measure", "lower", "upper", "percentile10", "percentile90",
+                      reading.alias("reading"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxpeer.functions.arithmetic import exact_ratio, percent_share
@@ -54,3 +54,53 @@ def presentation_mix(extract_df: DataFrame, prefix: str) -> DataFrame:
     out = per_code.join(per_month, "date")
     return out.select("date", "bnf_code", "items", "month_items",
                       percent_share("items", "month_items").alias("share"))
+
+
+def generic_equivalent(code: str = "bnf_code") -> Column:
+    """The generic presentation of a 15-character BNF code: chemical, 'AA', then its strength twice.
+
+    Characters 14-15 of a code name the strength and form of its generic
+    equivalent, so a generic maps to itself; a code of another length has none.
+    """
+    c = F.col(code)
+    strength = F.substring(c, 14, 2)
+    return F.when(F.length(c) == 15, F.concat(F.substring(c, 1, 9), F.lit("AA"), strength, strength))
+
+
+def generic_equivalent_savings(extract_df: DataFrame, high_cost_prefixes) -> DataFrame:
+    """Per practice-month with high-cost rows: their spend less its cost at generic-equivalent prices.
+
+    Each high-cost presentation is priced at the month's unit price of its
+    generic equivalent (total cost over total quantity across all practices).
+    Only rows with a code, quantity and cost count. The cost at generic price
+    is computed in decimals (quantity × generic cost / generic quantity, to 6
+    places) so that sums are exact and only the final 2-place rounding, half
+    to even, rounds. Spend on presentations whose equivalent has no price that
+    month (no rows or zero quantity) is unpriced_spend and is left out of the
+    saving. Both branches read one (practice, date, code) aggregate, whose
+    shuffle Spark reuses.
+    """
+    rows = extract_df.filter(F.col("bnf_code").isNotNull() & F.col("total_quantity").isNotNull()
+                             & F.col("actual_cost").isNotNull())
+    per_code = rows.groupBy("practice", "date", "bnf_code").agg(
+        F.sum("total_quantity").alias("quantity"), F.sum("actual_cost").alias("cost"))
+    prices = (per_code.groupBy("date", "bnf_code")
+              .agg(F.sum("quantity").alias("g_qty"), F.sum("cost").alias("g_cost"))
+              .filter(F.col("g_qty") != 0)
+              .withColumnRenamed("bnf_code", "equivalent"))
+    high = (per_code.filter(starts_with_any("bnf_code", high_cost_prefixes))
+            .withColumn("equivalent", generic_equivalent()))
+    priced = high.join(prices, ["date", "equivalent"], "left")
+    has_price = F.col("g_qty").isNotNull()
+    at_generic = F.try_divide(F.col("quantity") * F.col("g_cost"), F.col("g_qty"))
+    out = priced.groupBy("practice", "date").agg(
+        F.sum("quantity").alias("high_cost_quantity"),
+        F.sum("cost").alias("high_cost_spend"),
+        F.sum(F.when(has_price, F.col("cost")).otherwise(F.lit(0))).alias("priced_spend"),
+        F.sum(F.when(has_price, at_generic).otherwise(F.lit(0))).alias("at_generic"),
+        F.sum(F.when(~has_price, F.col("cost")).otherwise(F.lit(0))).alias("unpriced_spend"))
+    return out.select(
+        "practice", "date", "high_cost_quantity", "high_cost_spend",
+        F.bround(F.col("at_generic"), 2).cast("double").alias("generic_equivalent_cost"),
+        F.col("unpriced_spend").cast("decimal(28,2)").alias("unpriced_spend"),
+        F.bround(F.col("priced_spend") - F.col("at_generic"), 2).cast("double").alias("saving"))

@@ -140,6 +140,12 @@ def region_potential_savings(spark: SparkSession, tables_dir: str) -> DataFrame:
                                   _register(spark, tables_dir))
 
 
+def statin_potential_savings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """High-cost statin spend per practice-month less its cost at generic-equivalent prices."""
+    return savings.generic_equivalent_savings(spec_extract(spark, tables_dir, STATIN),
+                                              STATIN.numerator_prefixes)
+
+
 def desogestrel_presentation_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return savings.presentation_mix(spec_extract(spark, tables_dir, DESOGESTREL), CHEMICAL_PREFIX)
 
@@ -157,6 +163,14 @@ def measure_library_deciles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return benchmarks.quantile_table(registered, ["measure_name", "date"], value_name="value")
 
 
+def measure_library_panels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Practice-versus-deciles panel rows for every measure of the prefix table, with the region."""
+    registered = reused(library.registered_library(
+        measure_library_practice_measure(spark, tables_dir), _register(spark, tables_dir)))
+    decile_df = benchmarks.quantile_table(registered, ["measure_name", "date"])
+    return benchmarks.panel(registered, decile_df, keep_region=True, keys=("measure_name",))
+
+
 def measure_library_region_measure(spark: SparkSession, tables_dir: str) -> DataFrame:
     return library.library_region_measure(measure_library_practice_measure(spark, tables_dir),
                                           _register(spark, tables_dir))
@@ -189,6 +203,12 @@ def persistent_high_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return benchmarks.persistent_high_outliers(registered, benchmarks.deciles(registered))
 
 
+def practice_measure_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wilson interval of each registered practice-month brand share, read against the deciles."""
+    registered = reused(spec_registered_measure(spark, tables_dir, DESOGESTREL))
+    return benchmarks.share_interval(registered, benchmarks.deciles(registered))
+
+
 def measure_anomaly_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return benchmarks.anomaly_flags(spec_registered_measure(spark, tables_dir, DESOGESTREL))
 

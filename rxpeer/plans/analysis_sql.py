@@ -5,8 +5,8 @@ after the input tables.
 """
 
 from rxpeer.plans.measure_sql import (
-    _DATED, _DESOGESTREL_EXTRACT, _DESOGESTREL_REGISTERED, _STATIN_REGISTERED, _deciles,
-    _region, _strict, exact_round, share_sql,
+    _DATED, _DESOGESTREL_EXTRACT, _DESOGESTREL_REGISTERED, _STATIN_CODED, _STATIN_EXTRACT,
+    _STATIN_REGISTERED, _deciles, _region, _strict, exact_round, share_sql,
 )
 
 DESOGESTREL_PRESENTATION_MIX_SQL = f"""WITH {_DESOGESTREL_EXTRACT.strip()},
@@ -42,6 +42,47 @@ SELECT r.LCG, s.date, count(*) AS practices, sum(s.brand_cost) AS brand_cost, su
 FROM savings s JOIN practices r ON s.practice = r.PracNo GROUP BY r.LCG, s.date"""
 
 
+# Each row's cost at generic price is quantity × generic cost / generic quantity to 6 places,
+# rounded half away from zero, in whole millionths; sums of these are exact.
+_AT_GENERIC_MICROS = """(sign(CAST(quantity * 1000 AS HUGEINT) * CAST(g_cost * 100 AS HUGEINT))
+  * ((2 * abs(CAST(quantity * 1000 AS HUGEINT) * CAST(g_cost * 100 AS HUGEINT) * 10000)
+      + CAST(g_qty * 1000 AS HUGEINT)) // (2 * CAST(g_qty * 1000 AS HUGEINT))))"""
+
+STATIN_POTENTIAL_SAVINGS_SQL = f"""WITH {_STATIN_EXTRACT.strip()},
+counted AS (SELECT * FROM extract
+            WHERE bnf_code IS NOT NULL AND total_quantity IS NOT NULL AND actual_cost IS NOT NULL),
+per_code AS (
+  SELECT practice, date, bnf_code, sum(total_quantity) AS quantity, sum(actual_cost) AS cost
+  FROM counted GROUP BY practice, date, bnf_code
+),
+prices AS (
+  SELECT date, bnf_code AS equivalent, sum(quantity) AS g_qty, sum(cost) AS g_cost
+  FROM per_code GROUP BY date, bnf_code HAVING sum(quantity) <> 0
+),
+high AS (
+  SELECT *, CASE WHEN length(bnf_code) = 15
+                 THEN substr(bnf_code, 1, 9) || 'AA' || substr(bnf_code, 14, 2) || substr(bnf_code, 14, 2)
+            END AS equivalent
+  FROM per_code
+  WHERE len(list_filter([{_STATIN_CODED}], lambda x: starts_with(bnf_code, x))) > 0
+),
+priced AS (
+  SELECT h.*, p.g_qty, p.g_cost FROM high h
+  LEFT JOIN prices p ON p.date = h.date AND p.equivalent = h.equivalent
+),
+agg AS (
+  SELECT practice, date, sum(quantity) AS high_cost_quantity, sum(cost) AS high_cost_spend,
+         sum(CASE WHEN g_qty IS NOT NULL THEN CAST(cost * 100 AS HUGEINT) ELSE 0 END) AS priced_cents,
+         sum(CASE WHEN g_qty IS NOT NULL THEN {_AT_GENERIC_MICROS} ELSE 0 END) AS at_micros,
+         sum(CASE WHEN g_qty IS NULL THEN cost ELSE 0 END) AS unpriced_spend
+  FROM priced GROUP BY practice, date
+)
+SELECT practice, date, high_cost_quantity, high_cost_spend,
+       {exact_round('at_micros', '1000000', 0, 0, 2)} AS generic_equivalent_cost, unpriced_spend,
+       {exact_round('priced_cents * 10000 - at_micros', '1000000', 0, 0, 2)} AS saving
+FROM agg"""
+
+
 _FACT_COLUMNS = """practice, year, month, bnf_code, bnf_name, vmp_nm, amp_nm, bnf_chapter, bnf_section,
        bnf_paragraph, bnf_subparagraph, total_items, total_quantity, actual_cost, published_at"""
 
@@ -237,6 +278,38 @@ SELECT r.practice, r.date, r.measure, d.measure AS median,
        round_even(CAST(r.measure AS DECIMAL(18,4)) - CAST(d.measure AS DECIMAL(18,4)), 3) AS gap, r.denominator_items
 FROM registered r LEFT JOIN deciles d ON d.date = r.date AND d.stat = 'median'"""
 
+# Wilson score interval at z = 1.96, written with the same double constants as the job.
+PRACTICE_MEASURE_INTERVAL_SQL = f"""WITH {_deciles(_DESOGESTREL_REGISTERED)},
+lines AS (
+  SELECT date, max(measure) FILTER (WHERE stat = 'percentile10') AS percentile10,
+         max(measure) FILTER (WHERE stat = 'percentile90') AS percentile90
+  FROM deciles GROUP BY date
+),
+parts AS (
+  SELECT *, CAST(numerator_items AS DOUBLE) / CAST(denominator_items AS DOUBLE) AS p,
+         CAST(denominator_items AS DOUBLE) AS n,
+         numerator_items IS NOT NULL AND denominator_items > 0 AND numerator_items >= 0
+           AND numerator_items <= denominator_items AS ok
+  FROM registered
+),
+bounds AS (
+  SELECT *, (p + 1.9207999999999998 / n) / (1.0 + 3.8415999999999997 / n) AS centre,
+         1.96 * sqrt(p * (1.0 - p) / n + 0.9603999999999999 / (n * n)) / (1.0 + 3.8415999999999997 / n) AS half
+  FROM parts
+),
+rows AS (
+  SELECT practice, date, LCG, numerator_items, denominator_items, measure,
+         CASE WHEN ok THEN round_even(greatest(centre - half, 0.0) * 100.0, 3) END AS lower,
+         CASE WHEN ok THEN round_even(least(centre + half, 1.0) * 100.0, 3) END AS upper
+  FROM bounds
+)
+SELECT r.*, l.percentile10, l.percentile90,
+       CASE WHEN r.lower IS NULL THEN NULL
+            WHEN r.lower > l.percentile90 THEN 'above_p90'
+            WHEN r.upper < l.percentile10 THEN 'below_p10'
+            ELSE 'within' END AS reading
+FROM rows r LEFT JOIN lines l USING (date)"""
+
 PERSISTENT_HIGH_OUTLIERS_SQL = f"""WITH {_deciles(_DESOGESTREL_REGISTERED)},
 high AS (
   SELECT r.practice, r.date, year(r.date) * 12 + month(r.date) AS mi
@@ -325,3 +398,14 @@ qs AS (SELECT measure_name, date,
 """ + "\nUNION ALL\n".join(
     f"SELECT measure_name, date, '{s}' AS stat, q[{i + 1}] AS value FROM qs"
     for i, s in enumerate(_STATS))
+
+
+MEASURE_LIBRARY_PANELS_SQL = f"""WITH {_deciles(_LIBRARY + """,
+registered AS (SELECT l.*, p.LCG FROM library_measure l JOIN practices p ON l.practice = p.PracNo)""",
+                                  keys="measure_name, date")},
+members AS (SELECT DISTINCT measure_name, LCG, practice FROM registered)
+SELECT measure_name, LCG, practice, date, 'measure' AS stat, 'Measure' AS series, measure AS value
+FROM registered
+UNION ALL
+SELECT m.measure_name, m.LCG, m.practice, d.date, d.stat, 'Quantiles' AS series, d.measure AS value
+FROM members m JOIN deciles d USING (measure_name)"""

@@ -22,6 +22,7 @@ CORE_ON_ODD = {
     "desogestrel_practice_measure", "statin_practice_measure", "desogestrel_registered_measure",
     "desogestrel_deciles", "desogestrel_region_measure", "statin_unit_cost",
     "desogestrel_spend_trend", "statin_panel_belfast", "chapter_spend_by_month",
+    "statin_potential_savings", "practice_measure_interval", "measure_library_panels",
 }
 
 
