@@ -8,10 +8,12 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxpeer.operators import register
+from rxpeer.operators.joins import bounded_broadcast
 from rxpeer.plans.workspace import output_dir
 from rxpeer.schemas import REGISTER_COLUMNS, REGISTER_SCHEMA, RELEASE_ROW_SCHEMA
 from rxpeer.sources import csv_text, tables
@@ -45,11 +47,15 @@ def load_release_files(spark: SparkSession, lines: DataFrame, out: str) -> DataF
     manifest_path = os.path.join(out, "loaded_files")
     if _exists(spark, manifest_path):
         done = spark.read.schema("file_name string, lines bigint").parquet(manifest_path)
-        done = done.select("file_name")
+        done = bounded_broadcast(done.select("file_name"))
         lines = lines.join(done, "file_name", "left_anti")
-    parsed = csv_text.parse_release_lines(lines)
-    _replace_partitions(csv_text.good_release_rows(parsed), facts_path, ["file_name"])
-    _replace_partitions(csv_text.bad_release_lines(parsed), quarantine_path, ["file_name"])
+    # Both writes read the parse once; a lost block is recomputed from its lineage.
+    parsed = csv_text.parse_release_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _replace_partitions(csv_text.good_release_rows(parsed), facts_path, ["file_name"])
+        _replace_partitions(csv_text.bad_release_lines(parsed), quarantine_path, ["file_name"])
+    finally:
+        parsed.unpersist()
     manifest = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"))
     _replace_partitions(manifest, manifest_path, ["file_name"])
     facts = spark.read.schema(RELEASE_ROW_SCHEMA).parquet(facts_path)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rxpeer.operators.joins import bounded_broadcast
 from rxpeer.schemas import REGISTER_COLUMNS, RELEASE_FIELD_TYPES
 
 # A comma followed by an even number of double quotes up to the end of the
@@ -27,9 +28,9 @@ REQUIRED_RELEASE_COLUMNS = ("practice", "year", "month", "bnf_code", "total_item
 
 
 def without_cr(line: str | Column = "line") -> Column:
-    """The line with one trailing carriage return removed."""
+    """The line with one trailing carriage return removed (a suffix test, not a regex)."""
     c = F.col(line) if isinstance(line, str) else line
-    return F.regexp_replace(c, "\r$", "")
+    return F.when(c.endswith("\r"), F.substring(c, F.lit(1), F.length(c) - 1)).otherwise(c)
 
 
 def split_fields(text: Column) -> Column:
@@ -103,14 +104,15 @@ def parse_release_lines(lines: DataFrame) -> DataFrame:
     count differs from the header's or a numeric field does not parse as a
     number of its type. Months outside 1-12 are kept as read.
 
-    Column positions are worked out once per file on the header table. Each
+    Column positions are worked out once per file on the header table, which
+    is broadcast when its file count is within bounds. Each
     line is split once and all its fields are unquoted in one array
     transform, so the per-line code stays small; a projection holding the
     unquoting logic of every field would compile into a method too large for
     the JVM to optimise.
     """
     rows = _classified(lines).filter(~F.col("is_header") & ~F.col("is_blank"))
-    rows = rows.join(_header_positions(lines), "file_name", "left")
+    rows = rows.join(bounded_broadcast(_header_positions(lines)), "file_name", "left")
     names = list(RELEASE_FIELD_TYPES)
     fields = split_fields(F.col("text"))
     staged = rows.select(

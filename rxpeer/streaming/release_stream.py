@@ -14,10 +14,12 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rxpeer.operators.joins import bounded_broadcast, fits_broadcast
 from rxpeer.plans.ingest_jobs import _exists, _replace_partitions
 from rxpeer.schemas import LINE_SCHEMA, RELEASE_ROW_SCHEMA
 from rxpeer.sources import csv_text
@@ -45,12 +47,17 @@ class ReleaseLineLoader:
                          F.regexp_replace("file_name", "_resend\\.csv$", ".csv")).otherwise(
             F.regexp_replace("file_name", "\\.csv$", csv_text.RESEND_SUFFIX))
         affected = touched.union(touched.select(partner.alias("file_name"))).distinct()
-        lines = all_lines(spark, self.landing).join(affected, "file_name", "left_semi")
-        skip = (csv_text.resent_file_check(lines).filter("identical")
-                .select("file_name"))
+        # The identical copies are among the affected files, so one count bounds both.
+        small = F.broadcast if fits_broadcast(affected) else (lambda df: df)
+        lines = all_lines(spark, self.landing).join(small(affected), "file_name", "left_semi")
+        skip = small(csv_text.resent_file_check(lines).filter("identical").select("file_name"))
         parsed = csv_text.parse_release_lines(lines.join(skip, "file_name", "left_anti"))
-        _replace_partitions(csv_text.good_release_rows(parsed), self.facts, ["file_name"])
-        _replace_partitions(csv_text.bad_release_lines(parsed), self.quarantine, ["file_name"])
+        parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            _replace_partitions(csv_text.good_release_rows(parsed), self.facts, ["file_name"])
+            _replace_partitions(csv_text.bad_release_lines(parsed), self.quarantine, ["file_name"])
+        finally:
+            parsed.unpersist()
 
 
 def all_lines(spark: SparkSession, landing: str) -> DataFrame:
@@ -66,8 +73,8 @@ def loaded_rows(spark: SparkSession, out: str) -> DataFrame:
     if not _exists(spark, facts_path):
         return spark.createDataFrame([], RELEASE_ROW_SCHEMA)
     landing = os.path.join(out, "landing")
-    identical = (csv_text.resent_file_check(all_lines(spark, landing))
-                 .filter("identical").select("file_name"))
+    identical = bounded_broadcast(csv_text.resent_file_check(all_lines(spark, landing))
+                                  .filter("identical").select("file_name"))
     facts = (spark.read.schema(RELEASE_ROW_SCHEMA).parquet(facts_path)
              .join(identical, "file_name", "left_anti"))
     return facts.select(*csv_text.RELEASE_OUTPUT_COLUMNS)
