@@ -15,6 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxpeer.functions.dates import valid_month
 from rxpeer.operators.extract import with_month_date
 from rxpeer.operators.revisions import PRACTICE_MONTH, latest_revision
 from rxpeer.plans.ingest_jobs import _exists, _replace_partitions
@@ -45,27 +46,33 @@ def merge_releases(spark: SparkSession, facts_path: str, incoming: DataFrame) ->
         fresh = incoming.join(known, _null_safe(incoming, known, [*PRACTICE_MONTH, "published_at"]),
                               "left_anti")
         combined = stored.select(*PRESCRIBING_COLUMNS).unionByName(fresh)
+        # Computed from the partitions it replaces, so cut loose from their files first.
+        merged = latest_revision(combined).checkpoint(eager=True)
     else:
-        combined = incoming
-    merged = latest_revision(combined).checkpoint(eager=True)
+        merged = latest_revision(incoming)
     _replace_partitions(merged, facts_path, ["year", "month"])
     return spark.read.schema(PRESCRIBING_SCHEMA).parquet(facts_path).select(*PRESCRIBING_COLUMNS)
 
 
 def write_by_month(spark: SparkSession, facts: DataFrame, out: str) -> DataFrame:
-    """Write dated facts partitioned by month, replacing only months republished since the last write.
-
-    A month is written when its newest published_at is later than the one
-    the table holds for it (or the table lacks it). Rows without a valid
-    month go to <out>/quarantine. Returns one summary row per month of the
-    written table.
+    """Write the latest revision of facts partitioned by month, replacing only republished months.
+
+    facts are prescribing rows of every release. A month is written when its
+    newest published_at is later than the one the table holds for it (or the
+    table lacks it). Rows without a valid month go, latest revision only, to
+    <out>/quarantine. Validity depends on year and month alone, which are part
+    of the practice-month key, so the two sides are revised separately and
+    each fact row goes through one revision. A month's newest publication is
+    the newest of its raw rows, since that release is the latest of its
+    practice-month. Returns one summary row per month of the written table.
     """
     table_path = os.path.join(out, "facts_by_month")
-    dated = with_month_date(facts)
-    write_table(dated.filter(F.col("date").isNull()).drop("date"), os.path.join(out, "quarantine"))
-    valid = dated.filter(F.col("date").isNotNull())
-    newest = valid.groupBy("date").agg(F.max("published_at").alias("newest"))
+    write_table(latest_revision(facts.filter(~valid_month())), os.path.join(out, "quarantine"))
+    good = facts.filter(valid_month())
+    valid = with_month_date(latest_revision(good))
     if _exists(spark, table_path):
+        newest = (with_month_date(good).groupBy("date")
+                  .agg(F.max("published_at").alias("newest")))
         held = (spark.read.parquet(table_path).groupBy("date")
                 .agg(F.max("published_at").alias("held")))
         due = newest.join(held, "date", "left").filter(
@@ -73,7 +80,7 @@ def write_by_month(spark: SparkSession, facts: DataFrame, out: str) -> DataFrame
         # The list of due months is read from the table that is about to be
         # overwritten, so it is checkpointed first.
         due = due.checkpoint(eager=True)
-        valid = valid.join(due, "date", "left_semi")
+        valid = valid.join(F.broadcast(due), "date", "left_semi")
     _replace_partitions(valid, table_path, ["date"])
     written = spark.read.parquet(table_path)
     return written.groupBy("date").agg(
@@ -87,7 +94,7 @@ def write_by_month(spark: SparkSession, facts: DataFrame, out: str) -> DataFrame
 def facts_by_month_write(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Latest-revision facts written as a month-partitioned table; returns a summary per month."""
     out = output_dir(spark, "facts_by_month_write", out_dir, tables_dir)
-    return write_by_month(spark, latest_revision(tables.prescribing(spark, tables_dir)), out)
+    return write_by_month(spark, tables.prescribing(spark, tables_dir), out)
 
 
 def prescribing_latest_revision(spark: SparkSession, tables_dir: str,

@@ -30,7 +30,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def _replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     # Dynamic partition overwrite: only the partitions present in df are
     # replaced, atomically at job commit; all others are left as they are.
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Rebalancing on the partition columns first gives each output partition
+    # a few files of the advisory size instead of one file per writing task;
+    # adaptive execution splits a partition value holding a large share of rows.
+    (df.hint("rebalance", *partition_by).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 

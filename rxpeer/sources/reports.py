@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write df as Parquet at path, replacing what a previous run wrote there."""
+    """Write df as Parquet at path, replacing what a previous run wrote there.
+
+    A partitioned write is rebalanced on its partition columns first, so each
+    partition value gets files of the advisory size rather than one small file
+    per writing task.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
