@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from rxpeer.functions.aggregates import strict_sum_where
 from rxpeer.functions.arithmetic import percent_share
 from rxpeer.operators.extract import dated
+from rxpeer.operators.joins import bounded_broadcast
 from rxpeer.operators.rollups import total
+from rxpeer.plans.workspace import reused
 from rxpeer.schemas import MEASURE_COMPONENTS
 
 
@@ -48,9 +50,14 @@ def code_roles(facts: DataFrame, measure_prefixes: DataFrame) -> DataFrame:
 
 
 def library_practice_measure(facts: DataFrame, measure_prefixes: DataFrame) -> DataFrame:
-    """Per (measure_name, practice, date) with a numerator or denominator row: sums and share."""
+    """Per (measure_name, practice, date) with a numerator or denominator row: sums and share.
+
+    The code-to-measure map is computed once and checkpointed; it is the size
+    of the presentation catalogue, so it is broadcast (behind a row count) and
+    the fact rows meet it without being shuffled by code.
+    """
     rows = dated(facts)
-    roles = code_roles(rows, measure_prefixes)
+    roles = bounded_broadcast(reused(code_roles(rows, measure_prefixes)))
     joined = rows.join(roles, "bnf_code")
     num = F.coalesce(F.col("is_numerator"), F.lit(False))
     den = F.coalesce(F.col("is_denominator"), F.lit(False))
