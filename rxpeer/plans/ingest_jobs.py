@@ -18,6 +18,7 @@ from rxpeer.plans.workspace import output_dir
 from rxpeer.schemas import REGISTER_COLUMNS, REGISTER_SCHEMA, RELEASE_ROW_SCHEMA
 from rxpeer.sources import csv_text, tables
 from rxpeer.sources.reports import write_table
+from rxpeer.sources.text_files import text_file_lines
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -122,3 +123,20 @@ def region_reassignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return register.region_reassignment(tables.practices(spark, tables_dir),
                                         register_snapshot(spark, tables_dir),
                                         tables.prescribing(spark, tables_dir))
+
+
+def release_ingest_files(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
+    """release_ingest for release CSV files on disk (a file, folder or glob) into out_dir."""
+    return load_release_files(spark, text_file_lines(spark, path), out_dir)
+
+
+def release_file_validation_files(spark: SparkSession, path: str) -> DataFrame:
+    """release_file_validation for release CSV files on disk."""
+    return csv_text.release_file_validation(text_file_lines(spark, path))
+
+
+def register_ingest_files(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
+    """register_ingest for register CSV files on disk; bad lines go to out_dir/quarantine."""
+    parsed = csv_text.parse_register_lines(text_file_lines(spark, path))
+    write_table(csv_text.bad_register_lines(parsed), os.path.join(out_dir, "quarantine"))
+    return csv_text.register_snapshot(parsed)
