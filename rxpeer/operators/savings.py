@@ -36,13 +36,14 @@ def potential_savings(extract_df: DataFrame, brand_prefix: str, generic_prefix:
         F.bround(saving, 2).alias("saving"))
 
 
-def region_savings(savings: DataFrame, practices_df: DataFrame) -> DataFrame:
-    """Savings of registered practices summed per (LCG, date)."""
+def region_savings(savings: DataFrame, practices_df: DataFrame,
+                   spend: str = "brand_cost") -> DataFrame:
+    """Savings of registered practices summed per (LCG, date), with the spend they come from."""
     reg = practices_df.select("PracNo", "LCG")
     joined = savings.join(reg, savings["practice"] == reg["PracNo"], "inner")
     return joined.groupBy("LCG", "date").agg(
         F.count(F.lit(1)).alias("practices"),
-        F.sum("brand_cost").cast("decimal(28,2)").alias("brand_cost"),
+        F.sum(spend).cast("decimal(28,2)").alias(spend),
         F.sum("saving").alias("saving"))
 
 

@@ -146,6 +146,12 @@ def statin_potential_savings(spark: SparkSession, tables_dir: str) -> DataFrame:
                                               STATIN.numerator_prefixes)
 
 
+def statin_region_potential_savings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statin generic-equivalent savings of registered practices per region and month."""
+    return savings.region_savings(statin_potential_savings(spark, tables_dir),
+                                  _register(spark, tables_dir), spend="high_cost_spend")
+
+
 def desogestrel_presentation_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return savings.presentation_mix(spec_extract(spark, tables_dir, DESOGESTREL), CHEMICAL_PREFIX)
 

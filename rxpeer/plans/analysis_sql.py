@@ -82,6 +82,11 @@ SELECT practice, date, high_cost_quantity, high_cost_spend,
        {exact_round('priced_cents * 10000 - at_micros', '1000000', 0, 0, 2)} AS saving
 FROM agg"""
 
+STATIN_REGION_POTENTIAL_SAVINGS_SQL = f"""WITH s AS ({STATIN_POTENTIAL_SAVINGS_SQL})
+SELECT r.LCG, s.date, count(*) AS practices, sum(s.high_cost_spend) AS high_cost_spend,
+       sum(s.saving) AS saving
+FROM s JOIN practices r ON s.practice = r.PracNo GROUP BY r.LCG, s.date"""
+
 
 _FACT_COLUMNS = """practice, year, month, bnf_code, bnf_name, vmp_nm, amp_nm, bnf_chapter, bnf_section,
        bnf_paragraph, bnf_subparagraph, total_items, total_quantity, actual_cost, published_at"""
