@@ -29,11 +29,24 @@ def text_file_lines(spark: SparkSession, path: str) -> DataFrame:
 
     file_name is the file's base name and line_no counts from 1 within it.
     """
-    raw = spark.read.text(path).select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("row_id"),
-        F.col("value").alias("line"))
+    return number_lines(spark.read.text(path).select(*scan_columns()))
+
+
+def scan_columns() -> list:
+    """The columns of a text scan that number_lines needs: file, block and the line's text."""
+    return [F.col("_metadata.file_name").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("block_start"),
+            F.col("value").alias("line")]
+
+
+def number_lines(raw: DataFrame) -> DataFrame:
+    """(file_name, line_no, line) from a text scan's (file_name, block_start, line) rows.
+
+    raw must be a static scan of whole files, such as a streaming micro-batch
+    of a text file source, which never splits a file across batches.
+    """
+    raw = raw.select("file_name", "block_start", F.monotonically_increasing_id().alias("row_id"),
+                     "line")
     blocks = raw.groupBy("file_name", "block_start").agg(
         F.min("row_id").alias("first_id"), F.count(F.lit(1)).alias("block_lines"))
     earlier = (Window.partitionBy("file_name").orderBy("block_start")

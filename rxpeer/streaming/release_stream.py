@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from rxpeer.operators.joins import bounded_broadcast, fits_broadcast
 from rxpeer.plans.ingest_jobs import _exists, _replace_partitions
 from rxpeer.schemas import LINE_SCHEMA, RELEASE_ROW_SCHEMA
-from rxpeer.sources import csv_text
+from rxpeer.sources import csv_text, text_files
 from rxpeer.streaming.sources import parquet_stream
 
 LANDING_SCHEMA = T.StructType([*LINE_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
@@ -80,6 +80,31 @@ def loaded_rows(spark: SparkSession, out: str) -> DataFrame:
     return facts.select(*csv_text.RELEASE_OUTPUT_COLUMNS)
 
 
+class ReleaseFileLoader(ReleaseLineLoader):
+    """foreachBatch handler for a text file stream: numbers each file's lines, then loads them."""
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        super().__call__(text_files.number_lines(batch), batch_id)
+
+
+def start_release_file_stream(spark: SparkSession, folder: str, out: str,
+                              available_now: bool = True,
+                              max_files_per_trigger: int | None = None):
+    """Start the streaming load of release CSV files landing in folder into out.
+
+    Each file arrives whole in one micro-batch and is read by as many tasks as
+    its size calls for; its lines are numbered within the batch.
+    """
+    reader = spark.readStream.format("text")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    lines = reader.load(folder).select(*text_files.scan_columns())
+    writer = (lines.writeStream.foreachBatch(ReleaseFileLoader(out))
+              .option("checkpointLocation", os.path.join(out, "_stream_checkpoint")))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
 def start_release_stream(spark: SparkSession, source: str, out: str, available_now: bool = True,
                          max_files_per_trigger: int | None = None):
     """Start the streaming load from the release-line table at source into out."""

@@ -9,6 +9,7 @@ import pytest
 
 from rxpeer.plans import ingest_jobs
 from rxpeer.sources import tables
+from rxpeer.sources import csv_text
 from rxpeer.sources.csv_text import without_cr
 from rxpeer.sources.text_files import text_file_lines
 from tests.rows import canon
@@ -67,3 +68,20 @@ def test_register_files_load_like_the_line_table(spark, sf001, scratch_dir, smal
     from_files = ingest_jobs.register_ingest_files(spark, files, os.path.join(scratch_dir, "a"))
     from_table = ingest_jobs.register_ingest(spark, sf001, os.path.join(scratch_dir, "b"))
     assert sorted(map(_key, from_files.collect())) == sorted(map(_key, from_table.collect()))
+
+
+def test_release_file_stream_matches_batch_ingest(spark, sf0001, scratch_dir, small_splits):
+    from rxpeer.streaming import release_stream
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    _write_files(sf0001, "release_lines", landing)
+    out = os.path.join(scratch_dir, "stream")
+    query = release_stream.start_release_file_stream(spark, landing, out, max_files_per_trigger=2)
+    query.awaitTermination()
+    got = release_stream.loaded_rows(spark, out)
+    lines = tables.release_lines(spark, sf0001)
+    identical = csv_text.resent_file_check(lines).filter("identical").select("file_name")
+    expected = csv_text.good_release_rows(csv_text.parse_release_lines(lines)).join(
+        identical, "file_name", "left_anti")
+    assert sorted(map(_key, got.collect())) == sorted(
+        map(_key, expected.select(*got.columns).collect()))
