@@ -103,29 +103,31 @@ def _median_of(decile_df: DataFrame, name: str = "median") -> DataFrame:
     return decile_df.filter(F.col("stat") == "median").select("date", F.col("measure").alias(name))
 
 
-def percentile_rank(registered: DataFrame) -> DataFrame:
+def percentile_rank(registered: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Each practice-month's rank among the month's non-null measures.
 
     rank = 1 + rows with a strictly smaller measure; percent_rank = (rank-1)/(n-1),
     0 when n = 1. Counted on distinct (date, measure) values, a group bounded
     by the 100,001 possible measures, then joined back, so no task has to sort
-    a whole month of practices.
+    a whole month of practices. keys (such as a measure name) rank each key's
+    practices separately.
     """
+    group = [*keys, "date"]
     vals = (registered.filter(F.col("measure").isNotNull())
-            .groupBy("date", "measure").agg(F.count(F.lit(1)).alias("ties")))
-    w = Window.partitionBy("date").orderBy("measure").rowsBetween(Window.unboundedPreceding, -1)
-    wn = Window.partitionBy("date")
+            .groupBy(*group, "measure").agg(F.count(F.lit(1)).alias("ties")))
+    w = Window.partitionBy(*group).orderBy("measure").rowsBetween(Window.unboundedPreceding, -1)
+    wn = Window.partitionBy(*group)
     ranks = vals.select(
-        "date", "measure",
+        *group, "measure",
         (F.coalesce(F.sum("ties").over(w), F.lit(0)) + 1).alias("rank"),
         F.sum("ties").over(wn).alias("n"))
     ranks = ranks.withColumn(
         "percent_rank",
         F.when(F.col("n") == 1, F.lit(0.0))
         .otherwise((F.col("rank") - 1).cast("double") / (F.col("n") - 1).cast("double")))
-    out = registered.join(ranks, ["date", "measure"], "left")
-    return out.select("practice", "date", "measure", F.col("rank").cast("bigint").alias("rank"),
-                      "percent_rank")
+    out = registered.join(ranks, [*group, "measure"], "left")
+    return out.select(*keys, "practice", "date", "measure",
+                      F.col("rank").cast("bigint").alias("rank"), "percent_rank")
 
 
 def decile_band(registered: DataFrame, decile_df: DataFrame) -> DataFrame:

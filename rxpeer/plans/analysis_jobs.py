@@ -215,6 +215,19 @@ def practice_measure_interval(spark: SparkSession, tables_dir: str) -> DataFrame
     return benchmarks.share_interval(registered, benchmarks.deciles(registered))
 
 
+def statin_measure_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wilson interval of each registered practice-month high-cost statin share, against its deciles."""
+    registered = reused(spec_registered_measure(spark, tables_dir, STATIN))
+    return benchmarks.share_interval(registered, benchmarks.deciles(registered))
+
+
+def measure_library_percentile_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each registered practice's monthly percentile rank on every measure of the prefix table."""
+    registered = library.registered_library(
+        measure_library_practice_measure(spark, tables_dir), _register(spark, tables_dir))
+    return benchmarks.percentile_rank(registered, keys=("measure_name",))
+
+
 def measure_anomaly_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return benchmarks.anomaly_flags(spec_registered_measure(spark, tables_dir, DESOGESTREL))
 

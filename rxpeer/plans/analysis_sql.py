@@ -284,7 +284,8 @@ SELECT r.practice, r.date, r.measure, d.measure AS median,
 FROM registered r LEFT JOIN deciles d ON d.date = r.date AND d.stat = 'median'"""
 
 # Wilson score interval at z = 1.96, written with the same double constants as the job.
-PRACTICE_MEASURE_INTERVAL_SQL = f"""WITH {_deciles(_DESOGESTREL_REGISTERED)},
+def _interval(registered: str) -> str:
+    return f"""WITH {_deciles(registered)},
 lines AS (
   SELECT date, max(measure) FILTER (WHERE stat = 'percentile10') AS percentile10,
          max(measure) FILTER (WHERE stat = 'percentile90') AS percentile90
@@ -315,6 +316,10 @@ SELECT r.*, l.percentile10, l.percentile90,
             ELSE 'within' END AS reading
 FROM rows r LEFT JOIN lines l USING (date)"""
 
+
+PRACTICE_MEASURE_INTERVAL_SQL = _interval(_DESOGESTREL_REGISTERED)
+STATIN_MEASURE_INTERVAL_SQL = _interval(_STATIN_REGISTERED)
+
 PERSISTENT_HIGH_OUTLIERS_SQL = f"""WITH {_deciles(_DESOGESTREL_REGISTERED)},
 high AS (
   SELECT r.practice, r.date, year(r.date) * 12 + month(r.date) AS mi
@@ -414,3 +419,14 @@ FROM registered
 UNION ALL
 SELECT m.measure_name, m.LCG, m.practice, d.date, d.stat, 'Quantiles' AS series, d.measure AS value
 FROM members m JOIN deciles d USING (measure_name)"""
+
+MEASURE_LIBRARY_PERCENTILE_RANK_SQL = f"""WITH {_LIBRARY},
+registered AS (SELECT l.*, p.LCG FROM library_measure l JOIN practices p ON l.practice = p.PracNo),
+ranked AS (SELECT measure_name, practice, date,
+                  rank() OVER (PARTITION BY measure_name, date ORDER BY measure) AS rank,
+                  count(*) OVER (PARTITION BY measure_name, date) AS n
+           FROM registered WHERE measure IS NOT NULL)
+SELECT r.measure_name, r.practice, r.date, r.measure, k.rank,
+       CASE WHEN k.n = 1 THEN 0.0 WHEN k.n IS NOT NULL THEN (k.rank - 1) / (k.n - 1) END AS percent_rank
+FROM registered r LEFT JOIN ranked k
+  ON k.measure_name = r.measure_name AND k.practice = r.practice AND k.date = r.date"""
