@@ -213,25 +213,30 @@ def wilson_interval(k: Column, n: Column, z: float) -> tuple[Column, Column]:
     return lower, upper
 
 
-def share_interval(registered: DataFrame, decile_df: DataFrame, z: float = 1.96) -> DataFrame:
+def share_interval(registered: DataFrame, decile_df: DataFrame, z: float = 1.96,
+                   keys: tuple[str, ...] = ()) -> DataFrame:
     """Each practice-month's item share with its Wilson interval, read against the decile lines.
 
     reading is 'above_p90' when the whole interval lies above the month's 90th
     percentile, 'below_p10' when it lies below the 10th, 'within' otherwise,
     and null without an interval; a small denominator widens the interval and
-    so keeps a practice from being flagged on a handful of items.
+    so keeps a practice from being flagged on a handful of items. keys (such
+    as a measure name) are columns of both inputs, each read against its own
+    deciles.
     """
-    lines = decile_df.groupBy("date").agg(
+    group = [*keys, "date"]
+    lines = decile_df.groupBy(*group).agg(
         F.max(F.when(F.col("stat") == "percentile10", F.col("measure"))).alias("percentile10"),
         F.max(F.when(F.col("stat") == "percentile90", F.col("measure"))).alias("percentile90"))
     lower, upper = wilson_interval(F.col("numerator_items"), F.col("denominator_items"), z)
-    rows = registered.select("practice", "date", "LCG", "numerator_items", "denominator_items",
-                             "measure", lower.alias("lower"), upper.alias("upper"))
-    out = rows.join(lines, "date", "left")
+    rows = registered.select(*keys, "practice", "date", "LCG", "numerator_items",
+                             "denominator_items", "measure", lower.alias("lower"),
+                             upper.alias("upper"))
+    out = rows.join(lines, group, "left")
     reading = (F.when(F.col("lower").isNull(), F.lit(None).cast(T.StringType()))
                .when(F.col("lower") > F.col("percentile90"), F.lit("above_p90"))
                .when(F.col("upper") < F.col("percentile10"), F.lit("below_p10"))
                .otherwise(F.lit("within")))
-    return out.select("practice", "date", "LCG", "numerator_items", "denominator_items",
+    return out.select(*keys, "practice", "date", "LCG", "numerator_items", "denominator_items",
                       "measure", "lower", "upper", "percentile10", "percentile90",
                       reading.alias("reading"))

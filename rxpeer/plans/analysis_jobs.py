@@ -228,6 +228,14 @@ def measure_library_percentile_rank(spark: SparkSession, tables_dir: str) -> Dat
     return benchmarks.percentile_rank(registered, keys=("measure_name",))
 
 
+def measure_library_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wilson interval of every library measure per registered practice-month, against its deciles."""
+    registered = reused(library.registered_library(
+        measure_library_practice_measure(spark, tables_dir), _register(spark, tables_dir)))
+    decile_df = benchmarks.quantile_table(registered, ["measure_name", "date"])
+    return benchmarks.share_interval(registered, decile_df, keys=("measure_name",))
+
+
 def measure_anomaly_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return benchmarks.anomaly_flags(spec_registered_measure(spark, tables_dir, DESOGESTREL))
 

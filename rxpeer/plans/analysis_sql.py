@@ -284,12 +284,12 @@ SELECT r.practice, r.date, r.measure, d.measure AS median,
 FROM registered r LEFT JOIN deciles d ON d.date = r.date AND d.stat = 'median'"""
 
 # Wilson score interval at z = 1.96, written with the same double constants as the job.
-def _interval(registered: str) -> str:
-    return f"""WITH {_deciles(registered)},
+def _interval(registered: str, keys: str = "") -> str:
+    return f"""WITH {_deciles(registered, keys=keys + "date")},
 lines AS (
-  SELECT date, max(measure) FILTER (WHERE stat = 'percentile10') AS percentile10,
+  SELECT {keys}date, max(measure) FILTER (WHERE stat = 'percentile10') AS percentile10,
          max(measure) FILTER (WHERE stat = 'percentile90') AS percentile90
-  FROM deciles GROUP BY date
+  FROM deciles GROUP BY {keys}date
 ),
 parts AS (
   SELECT *, CAST(numerator_items AS DOUBLE) / CAST(denominator_items AS DOUBLE) AS p,
@@ -304,7 +304,7 @@ bounds AS (
   FROM parts
 ),
 rows AS (
-  SELECT practice, date, LCG, numerator_items, denominator_items, measure,
+  SELECT {keys}practice, date, LCG, numerator_items, denominator_items, measure,
          CASE WHEN ok THEN round_even(greatest(centre - half, 0.0) * 100.0, 3) END AS lower,
          CASE WHEN ok THEN round_even(least(centre + half, 1.0) * 100.0, 3) END AS upper
   FROM bounds
@@ -314,7 +314,7 @@ SELECT r.*, l.percentile10, l.percentile90,
             WHEN r.lower > l.percentile90 THEN 'above_p90'
             WHEN r.upper < l.percentile10 THEN 'below_p10'
             ELSE 'within' END AS reading
-FROM rows r LEFT JOIN lines l USING (date)"""
+FROM rows r LEFT JOIN lines l USING ({keys}date)"""
 
 
 PRACTICE_MEASURE_INTERVAL_SQL = _interval(_DESOGESTREL_REGISTERED)
@@ -430,3 +430,7 @@ SELECT r.measure_name, r.practice, r.date, r.measure, k.rank,
        CASE WHEN k.n = 1 THEN 0.0 WHEN k.n IS NOT NULL THEN (k.rank - 1) / (k.n - 1) END AS percent_rank
 FROM registered r LEFT JOIN ranked k
   ON k.measure_name = r.measure_name AND k.practice = r.practice AND k.date = r.date"""
+
+MEASURE_LIBRARY_INTERVAL_SQL = _interval(_LIBRARY + """,
+registered AS (SELECT l.*, p.LCG FROM library_measure l JOIN practices p ON l.practice = p.PracNo)""",
+                                         keys="measure_name, ")
