@@ -85,3 +85,13 @@ def test_release_file_stream_matches_batch_ingest(spark, sf0001, scratch_dir, sm
         identical, "file_name", "left_anti")
     assert sorted(map(_key, got.collect())) == sorted(
         map(_key, expected.select(*got.columns).collect()))
+
+
+def test_line_endings_and_a_last_line_without_newline(spark, scratch_dir, small_splits):
+    # Made-up file: CRLF endings, a blank line, a quoted comma, no newline at the end,
+    # and enough lines to span several 256-byte blocks.
+    body = ["h1,h2", "x,1", "", 'y,"q,1"'] + [f"row{i},{i}" for i in range(100)]
+    with open(os.path.join(scratch_dir, "f.csv"), "w", newline="") as out:
+        out.write("\r\n".join(body))
+    got = sorted((r["line_no"], r["line"]) for r in text_file_lines(spark, scratch_dir).collect())
+    assert got == list(enumerate(body, start=1))
