@@ -19,7 +19,7 @@ from rxpeer.functions.dates import valid_month
 from rxpeer.operators.extract import with_month_date
 from rxpeer.operators.revisions import PRACTICE_MONTH, latest_revision
 from rxpeer.plans.ingest_jobs import _exists, _replace_partitions
-from rxpeer.plans.workspace import output_dir
+from rxpeer.workspace import output_dir
 from rxpeer.schemas import PRESCRIBING_COLUMNS, PRESCRIBING_SCHEMA
 from rxpeer.sources import tables
 from rxpeer.sources.reports import write_table

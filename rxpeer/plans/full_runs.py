@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rxpeer.operators import benchmarks, costs, rollups
 from rxpeer.operators.extract import extract
 from rxpeer.operators.measures import practice_measure, with_register
-from rxpeer.plans.workspace import output_dir
+from rxpeer.workspace import output_dir
 from rxpeer.schemas import REGISTERED_MEASURE_COLUMNS
 from rxpeer.sources import tables
 from rxpeer.sources.reports import write_and_read, write_csv_report

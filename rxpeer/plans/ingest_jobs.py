@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rxpeer.operators import register
 from rxpeer.operators.joins import bounded_broadcast
-from rxpeer.plans.workspace import output_dir
+from rxpeer.workspace import output_dir
 from rxpeer.schemas import REGISTER_COLUMNS, REGISTER_SCHEMA, RELEASE_ROW_SCHEMA
 from rxpeer.sources import csv_text, tables
 from rxpeer.sources.reports import write_table

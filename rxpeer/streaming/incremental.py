@@ -77,7 +77,7 @@ def current_measure(spark: SparkSession, out: str) -> DataFrame:
 def incremental_practice_measure(spark: SparkSession, tables_dir: str,
                                  out_dir: str | None = None) -> DataFrame:
     """Stream the prescribing table through the upsert until caught up; return the measure table."""
-    from rxpeer.plans.workspace import output_dir
+    from rxpeer.workspace import output_dir
     from rxpeer.sources.tables import table_path
     out = output_dir(spark, "incremental_practice_measure", out_dir, tables_dir)
     query = start_incremental_measure(spark, table_path(tables_dir, "prescribing"), out)

@@ -117,7 +117,7 @@ def start_release_stream(spark: SparkSession, source: str, out: str, available_n
 
 def release_stream_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the release lines of tables_dir until all have arrived; return the loaded rows."""
-    from rxpeer.plans.workspace import output_dir
+    from rxpeer.workspace import output_dir
     from rxpeer.sources.tables import table_path
     out = output_dir(spark, "release_stream_ingest", out_dir, tables_dir)
     query = start_release_stream(spark, table_path(tables_dir, "release_lines"), out)
