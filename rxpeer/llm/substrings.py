@@ -22,7 +22,7 @@ from rxpeer.llm.tokens import gram, owners, prefix_sums, runs, text_slices, word
 
 #: Bytes of text hashed at a time, and windows packed at a time, in one task.
 SLICE_BYTES = 1 << 21
-PACK_WINDOWS = 1 << 21
+PACK_WINDOWS = 1 << 20
 
 KEPT = ("doc_id bigint, n_words bigint, n_removed bigint, "
         "spans array<struct<start:bigint,end:bigint>>, text string")
@@ -39,7 +39,7 @@ def window_hashes(data: np.ndarray, bounds: np.ndarray, length: int):
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     row = owners(first)
     at = np.flatnonzero(row[:len(row) - length + 1] == row[length - 1:])
-    return gram(prefix_sums(words), at, at + length), row[at], at - first[row[at]]
+    return gram(prefix_sums(words), at, at + length), row[at], (at - first[row[at]]).astype(np.int32)
 
 
 def without_repeated_passages(docs: DataFrame, length: int = 20, id_col: str = "doc_id",
