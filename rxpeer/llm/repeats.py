@@ -26,8 +26,12 @@ FOUND = "home bigint, texts binary, starts binary, lasts binary"
 
 
 def bucket_count(spark: SparkSession) -> int:
-    """A prime number of buckets, four or more for each shuffle partition."""
-    n = 4 * int(spark.conf.get("spark.sql.shuffle.partitions")) + 1
+    """A prime number of buckets, two or more for each shuffle partition.
+
+    Every bucket may answer every group of texts, so the number of packed rows
+    is up to the square of this number.
+    """
+    n = 2 * int(spark.conf.get("spark.sql.shuffle.partitions")) + 1
     while any(n % d == 0 for d in range(2, int(n ** 0.5) + 1)):
         n += 1
     return n
