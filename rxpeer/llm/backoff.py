@@ -33,7 +33,7 @@ from rxpeer.llm.tokens import (
 from rxpeer.workspace import reused
 
 SLICE_BYTES = 1 << 21
-PACK_TOKENS = 3_000_000
+PACK_TOKENS = 2_000_000
 #: A word is frequent if it makes up more than one part in FREQUENT of a task's share.
 FREQUENT = 4
 #: Pairs seen more often count as reliable and lose only TAIL, which keeps some
@@ -181,23 +181,25 @@ def text_scores(docs: DataFrame, training: str, id_col: str = "doc_id",
             columns.append((np.repeat(unpack([row["words"]], np.uint64), unpack([row["counts"]], np.int32)),
                             known[unpack([row["which"]], np.int32)], unpack([row["texts"]], np.int64)))
         words, before, texts = map(np.concatenate, zip(*columns))
-        columns = None
+        del columns
         order = np.lexsort((before, words))
         words, before, texts = words[order], before[order], texts[order]
-        learned = (texts & 1).astype(np.int64)
+        del order
+        learned = (texts & 1).astype(np.int32)
         new_word = np.ones(len(words), bool)
         new_word[1:] = words[1:] != words[:-1]
         new_pair = new_word.copy()
         new_pair[1:] |= before[1:] != before[:-1]
-        word, pair = np.cumsum(new_word) - 1, np.cumsum(new_pair) - 1
+        word, pair = (np.cumsum(x, dtype=np.int32) - 1 for x in (new_word, new_pair))
         words_count = np.add.reduceat(learned, np.flatnonzero(new_word))
         pairs_count = np.add.reduceat(learned, np.flatnonzero(new_pair))
         common = _places(words[new_word], frequent)
         distinct = int(((words_count > 0) & (common < 0)).sum())
         if len(frequent):
             words_count = np.where(common >= 0, frequent_counts[common], words_count)
+        del words
         single, seen = words_count[word], pairs_count[pair]
-        stats = [int(learned.sum()), distinct] + [
+        stats = [int(learned.sum(dtype=np.int64)), distinct] + [
             int((pairs_count == r).sum()) for r in range(1, RARE + 2)]
         rows = [{"kind": "stats", "bucket": 0, "stats": stats}]
 
@@ -215,6 +217,7 @@ def text_scores(docs: DataFrame, training: str, id_col: str = "doc_id",
                            _sums(text, n, fixed), tally)
 
         # Pairs seen in training, by earlier word: how many of each count, and their words' counts.
+        del text, plus, fixed
         first = np.flatnonzero(new_pair)[pairs_count > 0]
         earlier, of = np.unique(before[first], return_inverse=True)
         kinds = np.minimum(pairs_count[pairs_count > 0], RARE + 1) - 1
