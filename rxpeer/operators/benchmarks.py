@@ -137,7 +137,7 @@ def decile_band(registered: DataFrame, decile_df: DataFrame) -> DataFrame:
     joined = registered.join(wide, "date", "left")
     below = F.aggregate(
         F.coalesce(F.col("qs"), F.array().cast("array<double>")), F.lit(0),
-        lambda acc, q: acc + F.when(q.isNotNull() & (q < F.col("measure")), 1).otherwise(0))
+        lambda acc, q: acc + F.when(q.isNotNull() & (F.round(q, 6) < F.col("measure")), 1).otherwise(0))
     band = F.when(F.col("measure").isNotNull(), below + 1)
     out = joined.select("practice", "date", "LCG", "measure", band.cast("int").alias("band"))
     return out.withColumn("in_top_band", F.when(F.col("band").isNotNull(), F.col("band") == 10))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -60,7 +61,9 @@ def price_changes(monthly: DataFrame, threshold: float = 0.2) -> DataFrame:
         F.lag("date").over(w).alias("previous_date"),
         F.lag("cost_per_unit").over(w).alias("previous_cost"))
     rel = F.col("cost_per_unit") / F.col("previous_cost") - F.lit(1.0)
-    moved = prev.filter((F.col("previous_cost") > 0) & (F.abs(rel) > threshold))
+    # Compared in decimals, so a move of exactly the threshold does not exceed it.
+    new, old = (F.col(c).cast("decimal(18,6)") for c in ("cost_per_unit", "previous_cost"))
+    moved = prev.filter((old > 0) & (F.abs(new - old) > old * F.lit(Decimal(str(threshold)))))
     return moved.select(
         "bnf_code", "bnf_name", "date", "previous_date", "previous_cost", "cost_per_unit",
         F.bround(F.lit(100.0) * rel, 2).alias("change_pct"))

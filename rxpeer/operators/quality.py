@@ -92,7 +92,7 @@ def fold_case(text: Column) -> Column:
     sign folds to Greek mu (upper-casing turns it into a capital mu), sharp s
     to 'ss', final sigma to sigma and long s to s.
     """
-    t = F.regexp_replace(text, r"^\s+|\s+$", "")
+    t = F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
     t = F.lower(t)
     t = F.translate(t, "µςſ", "μσs")
     return F.replace(t, F.lit("ß"), F.lit("ss"))

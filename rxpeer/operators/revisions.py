@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxpeer.functions.aggregates import strict_sum
+from rxpeer.operators.joins import bounded_broadcast
 from rxpeer.schemas import PRESCRIBING_COLUMNS
 
 PRACTICE_MONTH = ("practice", "year", "month")
@@ -16,18 +17,22 @@ def latest_release_keys(facts: DataFrame) -> DataFrame:
     return facts.groupBy(*PRACTICE_MONTH).agg(F.max("published_at").alias("latest_published_at"))
 
 
-def latest_revision(facts: DataFrame) -> DataFrame:
+def latest_revision(facts: DataFrame, columns=PRESCRIBING_COLUMNS) -> DataFrame:
     """Keep each practice-month's rows from its latest release only, unchanged and with repeats.
 
-    The latest release per practice-month is a partial aggregate; a left semi
-    join on the null-safe key and published_at then keeps the matching fact
-    rows. A practice-month holding a large share of rows is split by AQE's
-    skew handling on the fact side of the join.
+    Only practice-months published more than once have rows to drop. They are
+    few, so they are broadcast (after counting them) and the fact rows stay
+    where they are; beyond the bound, a shuffle join does the same.
     """
-    keys = latest_release_keys(facts)
-    cond = [facts[c].eqNullSafe(keys[c]) for c in PRACTICE_MONTH]
-    cond.append(facts["published_at"] == keys["latest_published_at"])
-    return facts.join(keys, cond, "left_semi").select(*PRESCRIBING_COLUMNS)
+    reissued = facts.groupBy(*PRACTICE_MONTH).agg(
+        F.max("published_at").alias("latest_published_at"),
+        F.min("published_at").alias("first_published_at")).where(
+        "first_published_at < latest_published_at").drop("first_published_at")
+    reissued = bounded_broadcast(reissued.select(
+        *(F.col(c).alias(f"_{c}") for c in PRACTICE_MONTH), "latest_published_at"))
+    cond = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in PRACTICE_MONTH]
+    cond.append(F.col("published_at") < F.col("latest_published_at"))
+    return facts.join(reissued, cond, "left_anti").select(*columns)
 
 
 def revision_log(facts: DataFrame) -> DataFrame:

@@ -6,17 +6,24 @@ keeps the dated facts in a table partitioned by month date, with a separate
 quarantine for rows that have no valid month. Both replace only the
 partitions an input touches, with dynamic partition overwrite, and both are
 idempotent: feeding the same input again changes nothing.
+
+A practice-month's release may arrive in several pieces. Each piece, a delivery,
+is known by a fingerprint of its rows that is stored with them: the same piece
+again replaces itself, and another piece of the same release is added.
 """
 
 from __future__ import annotations
 
 import os
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from rxpeer.functions.dates import valid_month
 from rxpeer.operators.extract import with_month_date
+from rxpeer.operators.joins import bounded_broadcast
 from rxpeer.operators.revisions import PRACTICE_MONTH, latest_revision
 from rxpeer.plans.ingest_jobs import _exists, _replace_partitions
 from rxpeer.workspace import output_dir
@@ -25,31 +32,58 @@ from rxpeer.sources import tables
 from rxpeer.sources.reports import write_table
 
 
-def _null_safe(left: DataFrame, right: DataFrame, cols) -> list:
-    return [left[c].eqNullSafe(right[c]) for c in cols]
+STORED_COLUMNS = [*PRESCRIBING_COLUMNS, "delivery"]
+STORED_SCHEMA = StructType([*PRESCRIBING_SCHEMA.fields, StructField("delivery", StringType())])
+
+
+def _fingerprint(columns) -> list:
+    # Equal for equal rows in any order, repeats included.
+    row = F.xxhash64(*columns)
+    return [F.count(F.lit(1)).alias("rows"), F.bit_xor(row).alias("mixed"),
+            F.sum(row.cast("decimal(38,0)")).alias("summed")]
+
+
+def _delivered(incoming: DataFrame) -> DataFrame:
+    """Adds each row's delivery: a fingerprint of what its file holds of its practice-month's release."""
+    if "source_file" not in incoming.columns:
+        incoming = incoming.withColumn("source_file", F.lit(""))
+    release = [*PRACTICE_MONTH, "published_at"]
+    pieces = incoming.groupBy(*release, "source_file").agg(*_fingerprint(PRESCRIBING_COLUMNS)).select(
+        *release, "source_file", F.concat_ws(":", "rows", "mixed", "summed").alias("delivery"))
+    # The same content under several names counts once.
+    pieces = bounded_broadcast(pieces.groupBy(*release, "delivery").agg(F.min("source_file").alias("source_file")))
+    keys = [*release, "source_file"]
+    pieces = pieces.select(*(F.col(c).alias(f"_{c}") for c in keys), "delivery")
+    return incoming.join(pieces, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in keys]).select(*STORED_COLUMNS)
+
+
+def in_months(months: list) -> Column:
+    """Condition on the partition columns for a list of (year, month), nulls included."""
+    return reduce(Column.__or__, (
+        F.col("year").eqNullSafe(F.lit(r["year"])) & F.col("month").eqNullSafe(F.lit(r["month"]))
+        for r in months), F.lit(False))
 
 
 def merge_releases(spark: SparkSession, facts_path: str, incoming: DataFrame) -> DataFrame:
     """Merge new release rows into the facts table, replacing the practice-months they revise.
 
-    A release already merged (same practice-month and published_at) is
-    skipped, so merging it again changes nothing. The merged partitions are
+    Rows may carry their source_file; what one file (or else the whole input) holds
+    of a practice-month's release is one delivery. A delivery merged before
+    replaces itself, and further parts of a release are added to it. Only the months that the input touches are read;
+    their list is bounded by the calendar. The merged partitions are
     checkpointed before they replace the table's, since they are computed
     from the table itself.
     """
-    incoming = incoming.select(*PRESCRIBING_COLUMNS)
+    incoming = _delivered(incoming)
     if _exists(spark, facts_path):
-        stored = spark.read.schema(PRESCRIBING_SCHEMA).parquet(facts_path)
-        touched = incoming.select("year", "month").distinct()
-        stored = stored.join(touched, _null_safe(stored, touched, ["year", "month"]), "left_semi")
-        known = stored.select(*PRACTICE_MONTH, "published_at").distinct()
-        fresh = incoming.join(known, _null_safe(incoming, known, [*PRACTICE_MONTH, "published_at"]),
-                              "left_anti")
-        combined = stored.select(*PRESCRIBING_COLUMNS).unionByName(fresh)
+        months = incoming.select("year", "month").distinct().collect()
+        stored = spark.read.schema(STORED_SCHEMA).parquet(facts_path).where(in_months(months))
+        again = bounded_broadcast(incoming.select("delivery").distinct())
+        stored = stored.join(again, "delivery", "left_anti")
         # Computed from the partitions it replaces, so cut loose from their files first.
-        merged = latest_revision(combined).checkpoint(eager=True)
+        merged = latest_revision(stored.unionByName(incoming), STORED_COLUMNS).checkpoint(eager=True)
     else:
-        merged = latest_revision(incoming)
+        merged = latest_revision(incoming, STORED_COLUMNS)
     _replace_partitions(merged, facts_path, ["year", "month"])
     return spark.read.schema(PRESCRIBING_SCHEMA).parquet(facts_path).select(*PRESCRIBING_COLUMNS)
 
@@ -58,25 +92,19 @@ def write_by_month(spark: SparkSession, facts: DataFrame, out: str) -> DataFrame
     """Write the latest revision of facts partitioned by month, replacing only republished months.
 
     facts are prescribing rows of every release. A month is written when its
-    newest published_at is later than the one the table holds for it (or the
-    table lacks it). Rows without a valid month go, latest revision only, to
+    latest revision differs from what the table holds for it (or the table
+    lacks it), whatever the publication times. Rows without a valid month go, latest revision only, to
     <out>/quarantine. Validity depends on year and month alone, which are part
     of the practice-month key, so the two sides are revised separately and
-    each fact row goes through one revision. A month's newest publication is
-    the newest of its raw rows, since that release is the latest of its
-    practice-month. Returns one summary row per month of the written table.
+    each fact row goes through one revision. Returns one summary row per month of the written table.
     """
     table_path = os.path.join(out, "facts_by_month")
     write_table(latest_revision(facts.filter(~valid_month())), os.path.join(out, "quarantine"))
-    good = facts.filter(valid_month())
-    valid = with_month_date(latest_revision(good))
+    valid = with_month_date(latest_revision(facts.filter(valid_month())))
     if _exists(spark, table_path):
-        newest = (with_month_date(good).groupBy("date")
-                  .agg(F.max("published_at").alias("newest")))
-        held = (spark.read.parquet(table_path).groupBy("date")
-                .agg(F.max("published_at").alias("held")))
-        due = newest.join(held, "date", "left").filter(
-            F.col("held").isNull() | (F.col("newest") > F.col("held"))).select("date")
+        new, held = (x.groupBy("date").agg(*_fingerprint(PRESCRIBING_COLUMNS))
+                     for x in (valid, spark.read.parquet(table_path)))
+        due = new.join(held, ["date", "rows", "mixed", "summed"], "left_anti").select("date")
         # The list of due months is read from the table that is about to be
         # overwritten, so it is checkpointed first.
         due = due.checkpoint(eager=True)

@@ -1,11 +1,13 @@
 """Keeping the desogestrel practice-month measure current as releases arrive.
 
 Prescribing rows are read as a stream. Each micro-batch is merged into a
-latest-revision facts table (a release already merged is skipped, so a
-replayed batch or a re-delivered release changes nothing); then only the
+latest-revision facts table (each source file is one delivery, so a replayed
+batch or a re-delivered file changes nothing, and a release may be spread over
+several files and batches); then only the
 practice-months the batch touched are recomputed from that table and
 upserted into a measure table partitioned by month. A practice-month whose
-latest release no longer has rows of the measure disappears from it.
+latest release no longer has rows of the measure disappears from it. So that
+a month can become empty, every written month also holds one marker row.
 """
 
 from __future__ import annotations
@@ -14,11 +16,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from rxpeer.functions.dates import month_date
 from rxpeer.operators.extract import extract
 from rxpeer.operators.measures import practice_measure
-from rxpeer.plans.facts_table import merge_releases
+from rxpeer.plans.facts_table import in_months, merge_releases
 from rxpeer.plans.ingest_jobs import _exists, _replace_partitions
 from rxpeer.schemas import PRACTICE_MEASURE_COLUMNS, PRACTICE_MEASURE_SCHEMA, PRESCRIBING_SCHEMA
 from rxpeer.spec import DESOGESTREL, MeasureSpec
@@ -38,15 +41,17 @@ class MeasureUpserter:
         touched = (batch.select("practice", month_date().alias("date"))
                    .filter(F.col("date").isNotNull()).distinct())
         merged = merge_releases(spark, self.facts, batch)
-        facts = merged.withColumn("date", month_date()).join(
-            touched, ["date"], "left_semi").drop("date")
+        # Bounded by the calendar; literal conditions prune both tables' partitions.
+        dates = [r["date"] for r in touched.select("date").distinct().collect()]
+        if not dates:
+            return
+        facts = merged.where(in_months([{"year": d.year, "month": d.month} for d in dates]))
         keys = touched
         fresh = practice_measure(extract(facts, self.spec), self.spec)
         fresh = fresh.join(keys, [fresh["practice"].eqNullSafe(keys["practice"]),
                                   fresh["date"] == keys["date"]], "left_semi")
-        months = touched.select("date").distinct()
         if _exists(spark, self.measure):
-            old = spark.read.schema(PRACTICE_MEASURE_SCHEMA).parquet(self.measure).join(months, "date", "left_semi")
+            old = current_measure(spark, os.path.dirname(self.measure)).where(F.col("date").isin(dates))
             kept = old.join(keys, [old["practice"].eqNullSafe(keys["practice"]),
                                    old["date"] == keys["date"]], "left_anti")
             updated = kept.select(*PRACTICE_MEASURE_COLUMNS).unionByName(
@@ -55,6 +60,8 @@ class MeasureUpserter:
             updated = updated.checkpoint(eager=True)
         else:
             updated = fresh.select(*PRACTICE_MEASURE_COLUMNS)
+        markers = spark.createDataFrame([(d, False) for d in dates], "date date, present boolean")
+        updated = updated.withColumn("present", F.lit(True)).unionByName(markers, allowMissingColumns=True)
         _replace_partitions(updated, self.measure, ["date"])
 
 
@@ -62,7 +69,8 @@ def start_incremental_measure(spark: SparkSession, source: str, out: str,
                               spec: MeasureSpec = DESOGESTREL, available_now: bool = True,
                               max_files_per_trigger: int | None = None):
     """Start the streaming upsert from the prescribing table at source into out."""
-    rows = parquet_stream(spark, source, PRESCRIBING_SCHEMA, max_files_per_trigger)
+    rows = parquet_stream(spark, source, PRESCRIBING_SCHEMA, max_files_per_trigger).withColumn(
+        "source_file", F.input_file_name())
     writer = (rows.writeStream.foreachBatch(MeasureUpserter(out, spec))
               .option("checkpointLocation", os.path.join(out, "_stream_checkpoint")))
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -70,7 +78,9 @@ def start_incremental_measure(spark: SparkSession, source: str, out: str,
 
 
 def current_measure(spark: SparkSession, out: str) -> DataFrame:
-    return (spark.read.schema(PRACTICE_MEASURE_SCHEMA).parquet(os.path.join(out, "measure"))
+    """The measure table under out, without its marker rows."""
+    stored = StructType([*PRACTICE_MEASURE_SCHEMA.fields, StructField("present", BooleanType())])
+    return (spark.read.schema(stored).parquet(os.path.join(out, "measure")).where("present")
             .select(*PRACTICE_MEASURE_COLUMNS))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 
 import pyarrow.parquet as pq
@@ -11,7 +12,7 @@ from rxpeer.operators.measures import practice_measure
 from rxpeer.operators.extract import extract
 from rxpeer.operators.revisions import latest_revision
 from rxpeer.plans import facts_table, full_runs, ingest_jobs, measure_jobs
-from rxpeer.schemas import PRESCRIBING_COLUMNS
+from rxpeer.schemas import PRESCRIBING_COLUMNS, PRESCRIBING_SCHEMA
 from rxpeer.sources import csv_text
 from rxpeer.sources.reports import read_csv_report
 from rxpeer.spec import DESOGESTREL
@@ -141,3 +142,66 @@ def test_release_stream_matches_batch_ingest(spark, sf0001, scratch_dir):
     expected = csv_text.good_release_rows(csv_text.parse_release_lines(all_lines)).join(
         identical, "file_name", "left_anti")
     assert _bag(got) == _bag(expected.select(*got.columns))
+
+
+PART_COLUMNS = ("practice", "year", "month", "bnf_code", "total_items", "published_at")
+
+
+def _release_rows(spark, rows, levels=(None,) * 4):
+    """Prescribing rows made up for the test; the columns not given are null."""
+    names = [f.name for f in PRESCRIBING_SCHEMA]
+    fixed = dict(zip(("bnf_chapter", "bnf_section", "bnf_paragraph", "bnf_subparagraph"), levels))
+    full = [tuple((fixed | dict(zip(PART_COLUMNS, r))).get(n) for n in names) for r in rows]
+    return spark.createDataFrame(full, PRESCRIBING_SCHEMA)
+
+
+def test_a_release_in_several_parts_keeps_every_row(spark, scratch_dir):
+    day = datetime.datetime(2014, 3, 1)
+    brand = (1, 2014, 1, "0703021Q0BBAAAA", 1, day)
+    generic = (1, 2014, 1, "0703021Q0AAAAAA", 9, day)
+    path = os.path.join(scratch_dir, "facts")
+    for part in ([brand], [generic, generic], [brand], [(None, None, None, "x", 2, day)]):
+        merged = facts_table.merge_releases(spark, path, _release_rows(spark, part))
+    assert sorted(r.total_items for r in merged.collect()) == [1, 2, 9, 9]
+    later = (1, 2014, 1, "0703021Q0AAAAAA", 4, day + datetime.timedelta(90))
+    facts_table.merge_releases(spark, path, _release_rows(spark, [later]))
+    merged = facts_table.merge_releases(spark, path, _release_rows(spark, [brand]))
+    assert sorted(r.total_items for r in merged.collect()) == [2, 4]
+
+
+def test_a_merge_reads_only_the_months_it_touches(spark, scratch_dir):
+    day = datetime.datetime(2014, 3, 1)
+    path = os.path.join(scratch_dir, "facts")
+    facts_table.merge_releases(spark, path, _release_rows(
+        spark, [(1, 2014, m, "a", m, day) for m in range(1, 5)] + [(1, None, 2, "a", 7, day)]))
+    months = spark.createDataFrame([(2014, 2), (None, 2)], "year int, month int").collect()
+    stored = spark.read.schema(facts_table.STORED_SCHEMA).parquet(path).where(facts_table.in_months(months))
+    assert sorted(r.total_items for r in stored.collect()) == [2, 7]
+    plan = stored._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: []" not in plan and len(stored.inputFiles()) >= 2
+
+
+def test_month_write_follows_late_rows_of_an_equal_or_older_release(spark, scratch_dir):
+    day = datetime.datetime(2014, 3, 1)
+    rows = [(1, 2014, 1, "a", 1, day)]
+    facts_table.write_by_month(spark, _release_rows(spark, rows), scratch_dir)
+    rows += [(2, 2014, 1, "a", 5, day), (3, 2014, 1, "a", 7, day - datetime.timedelta(20))]
+    month = facts_table.write_by_month(spark, _release_rows(spark, rows), scratch_dir).first()
+    assert (month["rows"], month["total_items"]) == (3, 13)
+
+
+def test_incremental_measure_over_split_and_emptied_months(spark, scratch_dir):
+    day = datetime.datetime(2014, 3, 1)
+    source, out = (os.path.join(scratch_dir, x) for x in ("source", "out"))
+
+    def arrive(rows, levels):
+        _release_rows(spark, rows, levels).coalesce(1).write.mode("append").parquet(source)
+        incremental.start_incremental_measure(spark, source, out).awaitTermination()
+        return incremental.current_measure(spark, out).collect()
+
+    pill, statin = (7, 3, 2, 1), (2, 12, 0, 0)
+    arrive([(1, 2014, 1, "0703021Q0BBAAAA", 1, day)], pill)
+    rows = arrive([(1, 2014, 1, "0703021Q0AAAAAA", 9, day)], pill)
+    assert [r.measure for r in rows] == [10.0]
+    # The reissue has no row of the measure, so the month becomes empty.
+    assert arrive([(1, 2014, 1, "0212000B0AAAAAA", 3, day + datetime.timedelta(90))], statin) == []
