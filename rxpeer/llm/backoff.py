@@ -33,7 +33,7 @@ from rxpeer.llm.tokens import (
 from rxpeer.workspace import reused
 
 SLICE_BYTES = 1 << 21
-PACK_TOKENS = 2_000_000
+PACK_TOKENS = 1_000_000
 #: A word is frequent if it makes up more than one part in FREQUENT of a task's share.
 FREQUENT = 4
 #: Pairs seen more often count as reliable and lose only TAIL, which keeps some

@@ -5,7 +5,8 @@ the largest inner product into the smallest distance, and are rotated at random.
 After the rotation, the distance over the first d dimensions estimates the whole
 one. Vectors lie in lists around centroids; a query scans its nearest lists in
 blocks of columns and drops a candidate as soon as a hypothesis test on its
-partial distance says that it cannot be among the best.
+partial distance says that it cannot be among the best. What counts as best is
+bounded from the start by the query's nearest vectors of a small sample.
 
 Lists are stored and searched in blocks of rows, so a list that holds a third
 of all vectors is spread over many rows and tasks.
@@ -20,10 +21,12 @@ from pyspark.sql import functions as F
 
 from rxpeer.llm.tokens import runs
 
-#: The centroids are fitted on at most this many vectors; all vectors are indexed.
+#: The centroids and first bounds come from at most this many vectors; all vectors are indexed.
 SAMPLE = 20_000
 #: Vectors of one list in one stored block; queries of one list in one request.
 BLOCK, REQUEST = 2048, 512
+#: Pairs that a task gathers before it keeps only the best of each query.
+KEPT_PAIRS = 200_000
 #: Columns scanned between tests, and the tests' strictness: a candidate goes if
 #: its estimated distance exceeds the bound by more than 1 + STRICT / sqrt(d).
 COLUMNS, STRICT = 16, 2.1
@@ -74,31 +77,27 @@ def _best(query: np.ndarray, vector: np.ndarray, score: np.ndarray, k: int):
     return order
 
 
-def scan(queries: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """(query, row) numbers that may be among the k nearest rows of a query.
+def scan(queries: np.ndarray, rows: np.ndarray, bound: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(query, row) numbers of the pairs whose squared distance seems to lie within the query's bound.
 
-    Both are rotated. The distance to the k-th nearest of the first rows bounds
-    the search; the others are tested after each block of columns.
+    Both are rotated. Pairs are tested after each block of columns; once few
+    are left, only these are followed.
     """
     width = rows.shape[1]
-    first = min(len(rows), 4 * k)
-    start = _distances(queries, rows[:first])
-    bound = np.partition(start, k - 1, axis=1)[:, k - 1] if first >= k else np.full(len(queries), np.inf)
-    bound = np.maximum(bound, 0) + 1e-9
-    partial = np.zeros((len(queries), len(rows)))
-    q, r = None, None
+    q = r = partial = None
     for at in range(0, width, COLUMNS):
         to = min(width, at + COLUMNS)
+        slack = (1 + STRICT / np.sqrt(to)) ** 2 * to / width if to < width else 1 + 1e-9
         if q is None:
-            partial = np.maximum(_distances(queries[:, at:to], rows[:, at:to]), 0)
+            step = np.maximum(_distances(queries[:, at:to], rows[:, at:to]), 0)
+            partial = step if partial is None else partial + step
+            near = partial <= bound[:, None] * slack + 1e-9
+            if to == width or near.mean() < 0.05:
+                q, r = np.nonzero(near)
+                partial = partial[q, r]
         else:
             gap = queries[q, at:to] - rows[r, at:to]
             partial = partial + (gap * gap).sum(axis=1)
-        slack = (1 + STRICT / np.sqrt(to)) ** 2 * to / width if to < width else 1 + 1e-6
-        if q is None:
-            q, r = np.nonzero(partial <= bound[:, None] * slack + 1e-9)
-            partial = partial[q, r]
-        else:
             keep = partial <= bound[q] * slack + 1e-9
             q, r, partial = q[keep], r[keep], partial[keep]
     return q, r
@@ -136,7 +135,30 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, list
         return np.column_stack((x, more)) @ turn
 
     sample = base.orderBy(F.xxhash64(F.lit(seed), "vec_id"), "vec_id").limit(SAMPLE).toArrow()
-    centres = fitted_centroids(turned(_matrix(sample["embedding"].combine_chunks()), True), lists, seed)
+    known_ids, known = sample["vec_id"].to_numpy(), _matrix(sample["embedding"].combine_chunks())
+    centres = fitted_centroids(turned(known, True), lists, seed)
+
+    def sampled(ids: np.ndarray, x: np.ndarray):
+        """(query, sample row, score) of each query's k best vectors of the sample."""
+        found = []
+        for at in range(0, len(x), REQUEST):
+            score = x[at:at + REQUEST] @ known.T
+            score[ids[at:at + REQUEST, None] == known_ids[None, :]] = -np.inf
+            least = np.partition(score, -min(k, len(known)), axis=1)[:, -min(k, len(known))]
+            q, r = np.nonzero((score >= least[:, None] - 1e-9) & (score > -np.inf))
+            found.append((q + at, r))
+        q, r = map(np.concatenate, zip(*found))
+        score = (x[q] * known[r]).sum(axis=1)
+        best = _best(q, known_ids[r], score, k)
+        return q[best], r[best], score[best]
+
+    def first_found(parts):
+        for part in parts:
+            if len(part):
+                ids = part["vec_id"].to_numpy()
+                q, r, score = sampled(ids, _matrix(part["embedding"]))
+                yield pa.record_batch({"query_id": pa.array(ids[q]), "vec_id": pa.array(known_ids[r]),
+                                       "score": pa.array(score)})
 
     def blocks(query: bool, size: int):
         def packed(parts):
@@ -145,7 +167,14 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, list
                     continue
                 x, ids = _matrix(part["embedding"]), part["vec_id"].to_numpy()
                 away = _distances(turned(x, not query), centres)
+                limit = np.full(len(x), np.inf)
                 if query:
+                    # The k-th best of the sample bounds the squared distance of the k best of all.
+                    q, _, score = sampled(ids, x)
+                    full = np.bincount(q, minlength=len(x)) == k
+                    worst = np.full(len(x), np.inf)
+                    np.minimum.at(worst, q, score)
+                    limit[full] = np.maximum((x[full] ** 2).sum(axis=1) + top - 2 * worst[full], 0) + 1e-9
                     near = np.argsort(away, axis=1, kind="stable")[:, :probes]
                     of, own = np.repeat(np.arange(len(x)), near.shape[1]), near.ravel()
                 else:
@@ -157,29 +186,37 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, list
                 yield pa.record_batch({
                     "list": pa.array([n for n, _ in rows], pa.int32()),
                     "ids": pa.array([ids[of[p]].tobytes() for _, p in rows], pa.binary()),
-                    "data": pa.array([x[of[p]].tobytes() for _, p in rows], pa.binary())})
+                    "data": pa.array([x[of[p]].tobytes() for _, p in rows], pa.binary()),
+                    "limits": pa.array([limit[of[p]].tobytes() for _, p in rows], pa.binary())})
         return packed
 
-    stored = base.mapInArrow(blocks(False, BLOCK), "list int, ids binary, data binary")
-    wanted = asked.mapInArrow(blocks(True, REQUEST), "list int, query_ids binary, queries binary")
-    pairs = wanted.join(stored, "list").select("query_ids", "queries", "ids", "data")
+    stored = base.mapInArrow(blocks(False, BLOCK), "list int, ids binary, data binary, limits binary").drop("limits")
+    wanted = asked.mapInArrow(blocks(True, REQUEST), "list int, query_ids binary, queries binary, limits binary")
+    pairs = wanted.join(stored, "list").select("query_ids", "queries", "limits", "ids", "data")
+
+    def pruned(found: list) -> list[np.ndarray]:
+        columns = [np.concatenate(c) for c in zip(*found)]
+        best = _best(*columns, k)
+        return [c[best] for c in columns]
 
     def search(parts):
-        kept = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
+        kept, more = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)], []
         for part in parts:
             for row in part.to_pylist():
                 q_ids, ids = (np.frombuffer(row[c], np.int64) for c in ("query_ids", "ids"))
                 q, x = (np.frombuffer(row[c]).reshape(-1, width) for c in ("queries", "data"))
-                a, b = scan(turned(q, False), turned(x, True), k + 1)
+                a, b = scan(turned(q, False), turned(x, True), np.frombuffer(row["limits"]))
                 other = q_ids[a] != ids[b]
                 a, b = a[other], b[other]
                 # Summed row by row, so that equal vectors get exactly equal scores.
-                new = (q_ids[a], ids[b], (q[a] * x[b]).sum(axis=1))
-                kept = [np.concatenate(c) for c in zip(kept, new)]
-                best = _best(*kept, k)
-                kept = [c[best] for c in kept]
+                more.append((q_ids[a], ids[b], (q[a] * x[b]).sum(axis=1)))
+                if sum(len(c[0]) for c in more) > KEPT_PAIRS:
+                    kept, more = pruned([kept, *more]), []
+        kept = pruned([kept, *more])
         yield pa.record_batch(dict(zip(("query_id", "vec_id", "score"), map(pa.array, kept))))
 
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (pairs.mapInArrow(search, found).withColumn("rank", F.row_number().over(order))
+    hits = pairs.mapInArrow(search, found).unionByName(asked.mapInArrow(first_found, found)).groupBy(
+        "query_id", "vec_id").agg(F.max("score").alias("score"))
+    return (hits.withColumn("rank", F.row_number().over(order))
             .where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))
