@@ -23,10 +23,10 @@ from rxpeer.schemas import MEASURE_COMPONENTS
 
 
 def code_prefixes(codes: DataFrame, code_col: str = "bnf_code") -> DataFrame:
-    """(code, prefix) for every non-empty leading substring of each distinct non-null code."""
+    """(code, prefix) for every leading substring, the empty one included, of each distinct non-null code."""
     c = F.col(code_col)
-    return (codes.filter(c.isNotNull() & (F.length(c) > 0))
-            .select(code_col, F.explode(F.sequence(F.lit(1), F.length(c))).alias("n"))
+    return (codes.filter(c.isNotNull())
+            .select(code_col, F.explode(F.sequence(F.lit(0), F.length(c))).alias("n"))
             .select(code_col, F.substring(c, F.lit(1), F.col("n")).alias("prefix")))
 
 
@@ -84,3 +84,42 @@ def library_region_measure(library: DataFrame, practices_df: DataFrame) -> DataF
         "measure_value": percent_share("numerator_items", "denominator_items"),
         "measure_spend": percent_share("numerator_spend", "denominator_spend", scale=2),
     })
+
+
+def prefix_check(facts: DataFrame, measure_prefixes: DataFrame) -> DataFrame:
+    """Every listed (measure_name, role, prefix) checked against the codes in use.
+
+    matched_codes counts the distinct codes under the prefix; a prefix is redundant
+    if a shorter one of the same measure and role covers it; outside_denominator
+    counts a numerator prefix's codes that no denominator prefix of the measure
+    covers, which would let a share exceed 100%.
+    """
+    keys = ["measure_name", "role", "prefix"]
+    listed = measure_prefixes.select(F.col("measure").alias("measure_name"), "role", "prefix").groupBy(
+        *keys).agg(F.count(F.lit(1)).alias("times_listed"))
+    hits = match_codes(facts, listed.select(*keys))
+    covered = hits.filter("role = 'denominator'").select("measure_name", "bnf_code").distinct().withColumn(
+        "covered", F.lit(True))
+    counts = hits.join(covered, ["measure_name", "bnf_code"], "left").groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("matched"), F.count_if(F.col("covered").isNull()).alias("outside"))
+    shorter = code_prefixes(listed.select("prefix").distinct().withColumnRenamed("prefix", "longer"), "longer")
+    redundant = (listed.select("measure_name", "role", F.col("prefix").alias("longer"))
+                 .join(shorter.filter("prefix <> longer"), "longer")
+                 .join(listed.select(*keys), keys, "left_semi")
+                 .select("measure_name", "role", F.col("longer").alias("prefix")).distinct()
+                 .withColumn("redundant", F.lit(True)))
+    out = listed.join(counts, keys, "left").join(redundant, keys, "left")
+    return out.select(
+        *keys, "times_listed", F.coalesce("matched", F.lit(0)).alias("matched_codes"),
+        F.coalesce("redundant", F.lit(False)).alias("redundant"),
+        F.when(F.col("role") == "numerator", F.coalesce("outside", F.lit(0))).alias("outside_denominator"))
+
+
+def brand_codes(facts: DataFrame, measure_prefixes: DataFrame) -> DataFrame:
+    """(measure_name, bnf_code) of the branded products in each measure's numerator.
+
+    A numerator prefix lists branded products if its 10th character is 'B'.
+    """
+    brands = measure_prefixes.filter((F.col("role") == "numerator") & (F.substring("prefix", 10, 1) == "B"))
+    return match_codes(facts, brands.select(F.col("measure").alias("measure_name"), "prefix").distinct()).select(
+        "measure_name", "bnf_code").distinct()

@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from rxpeer.functions.arithmetic import exact_ratio, percent_share
 from rxpeer.functions.predicates import starts_with_any
+from rxpeer.operators.extract import dated
+from rxpeer.operators.joins import bounded_broadcast
+from rxpeer.operators.library import brand_codes
+from rxpeer.workspace import reused
 
 
 def potential_savings(extract_df: DataFrame, brand_prefix: str, generic_prefix: str) -> DataFrame:
@@ -105,3 +109,30 @@ def generic_equivalent_savings(extract_df: DataFrame, high_cost_prefixes) -> Dat
         F.bround(F.col("at_generic"), 2).cast("double").alias("generic_equivalent_cost"),
         F.col("unpriced_spend").cast("decimal(28,2)").alias("unpriced_spend"),
         F.bround(F.col("priced_spend") - F.col("at_generic"), 2).cast("double").alias("saving"))
+
+
+def library_savings(facts: DataFrame, measure_prefixes: DataFrame) -> DataFrame:
+    """Per (measure_name, practice, date) with branded rows: their cost less that of the generics.
+
+    A code's generics share its chemical (characters 1-9) and its strength and
+    form (14-15) and have 'AA' as product; their price is the month's cost over
+    quantity across all practices. The facts are summed once per practice, month
+    and code; brands and prices both come from that checkpointed table. Amounts
+    at generic price are unrounded and null if nothing could be priced.
+    """
+    needed = ("bnf_code", "total_quantity", "actual_cost")
+    per_code = reused(dated(facts).dropna(subset=list(needed)).groupBy("practice", "date", "bnf_code").agg(
+        F.sum("total_quantity").alias("quantity"), F.sum("actual_cost").alias("cost")))
+    family = {"chemical": F.substring("bnf_code", 1, 9), "strength": F.substring("bnf_code", 14, 2)}
+    prices = (per_code.filter(F.substring("bnf_code", 10, 2) == "AA").withColumns(family)
+              .groupBy("date", *family).agg(F.sum("cost").alias("g_cost"), F.sum("quantity").alias("g_quantity"))
+              .filter("g_quantity <> 0"))
+    brands = bounded_broadcast(reused(brand_codes(per_code, measure_prefixes)))
+    priced = per_code.join(brands, "bnf_code").withColumns(family).join(prices, ["date", *family], "left")
+    out = priced.groupBy("measure_name", "practice", "date").agg(
+        F.sum("cost").cast("decimal(28,2)").alias("brand_cost"),
+        F.coalesce(F.sum(F.when(F.col("g_cost").isNull(), F.col("cost"))), F.lit(0)).cast(
+            "decimal(28,2)").alias("unpriced_cost"),
+        F.sum(exact_ratio(F.col("quantity") * F.col("g_cost"), "g_quantity", 5, 3)).alias("generic_cost"))
+    return out.withColumn("saving", (F.col("brand_cost") - F.col("unpriced_cost")).cast("double")
+                          - F.col("generic_cost"))

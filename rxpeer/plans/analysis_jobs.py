@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rxpeer.operators import (
-    benchmarks, clusters, library, quality, rankings, revisions, savings, trajectories,
+    benchmarks, clusters, library, patient_rates, quality, rankings, revisions, savings, spend_drivers,
+    trajectories,
 )
 from rxpeer.plans.measure_jobs import (
     desogestrel_region_measure, spec_extract, spec_registered_measure,
@@ -240,3 +241,24 @@ def measure_anomaly_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return benchmarks.anomaly_flags(spec_registered_measure(spark, tables_dir, DESOGESTREL))
 
 
+# ---------------------------------------------------------------- patients, prices and volumes
+
+def region_patient_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items and spend per 1,000 patients of each region, BNF section and month."""
+    return patient_rates.region_section_rates(
+        _facts(spark, tables_dir), _register(spark, tables_dir), tables.list_sizes(spark, tables_dir))
+
+
+def spend_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each BNF section's yearly change in spend, split into price, volume and product changes."""
+    return spend_drivers.spend_change_drivers(_facts(spark, tables_dir))
+
+
+def measure_library_prefix_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prefixes of the measure library that match nothing, repeat others or leave the denominator."""
+    return library.prefix_check(_facts(spark, tables_dir), tables.measure_prefixes(spark, tables_dir))
+
+
+def measure_library_potential_savings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each practice would save on every measure that lists branded products."""
+    return savings.library_savings(_facts(spark, tables_dir), tables.measure_prefixes(spark, tables_dir))

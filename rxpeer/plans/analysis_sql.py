@@ -434,3 +434,92 @@ FROM registered r LEFT JOIN ranked k
 MEASURE_LIBRARY_INTERVAL_SQL = _interval(_LIBRARY + """,
 registered AS (SELECT l.*, p.LCG FROM library_measure l JOIN practices p ON l.practice = p.PracNo)""",
                                          keys="measure_name, ")
+
+# Rows of each practice-month's latest release.
+_LATEST = """latest AS (
+  SELECT * FROM prescribing
+  QUALIFY published_at = max(published_at) OVER (PARTITION BY practice, year, month)
+)"""
+
+REGION_PATIENT_RATES_SQL = f"""WITH {_LATEST},
+listed AS (
+  SELECT l.practice, l.year, l.month, p.LCG, make_date(l.year, l.month, 1) AS date, l.patients
+  FROM list_sizes l JOIN practices p ON l.practice = p.PracNo
+  WHERE l.patients > 0 AND l.month BETWEEN 1 AND 12
+),
+region AS (SELECT LCG, date, sum(patients) AS patients FROM listed GROUP BY ALL),
+sums AS (
+  SELECT m.LCG, m.date, f.bnf_chapter, f.bnf_section,
+         coalesce(sum(f.total_items), 0) AS items, coalesce(sum(f.actual_cost), 0) AS spend
+  FROM latest f JOIN (SELECT DISTINCT practice, year, month, LCG, date FROM listed) m
+    USING (practice, year, month)
+  GROUP BY ALL
+)
+SELECT s.LCG, s.date, s.bnf_chapter, s.bnf_section, r.patients, s.items, s.spend,
+       1000.0::DOUBLE * s.items / r.patients AS items_per_1000,
+       1000.0::DOUBLE * s.spend::DOUBLE / r.patients AS spend_per_1000
+FROM sums s JOIN region r ON s.LCG IS NOT DISTINCT FROM r.LCG AND s.date = r.date"""
+
+SPEND_CHANGE_DRIVERS_SQL = f"""WITH {_LATEST},
+codes AS (
+  SELECT bnf_code, year, sum(actual_cost) AS c, sum(total_quantity) AS q
+  FROM latest
+  WHERE month BETWEEN 1 AND 12 AND year IS NOT NULL AND bnf_code IS NOT NULL
+    AND total_quantity IS NOT NULL AND actual_cost IS NOT NULL
+  GROUP BY ALL
+),
+years AS (SELECT DISTINCT year FROM codes WHERE year - 1 IN (SELECT year FROM codes)),
+pairs AS (
+  SELECT coalesce(a.bnf_code, b.bnf_code) AS bnf_code, coalesce(a.year, b.year + 1) AS year,
+         coalesce(a.c, 0) AS c1, coalesce(a.q, 0) AS q1, coalesce(b.c, 0) AS c0, coalesce(b.q, 0) AS q0
+  FROM codes a FULL JOIN codes b ON a.bnf_code = b.bnf_code AND a.year = b.year + 1
+)
+SELECT left(bnf_code, 4) AS section, year, sum(c0) AS previous_spend, sum(c1) AS spend,
+       coalesce(sum(c1::DOUBLE - q1::DOUBLE * c0::DOUBLE / q0::DOUBLE) FILTER (q0 > 0 AND q1 > 0), 0) AS price_effect,
+       coalesce(sum((q1 - q0)::DOUBLE * c0::DOUBLE / q0::DOUBLE) FILTER (q0 > 0 AND q1 > 0), 0) AS volume_effect,
+       coalesce(sum(c1 - c0) FILTER (NOT (q0 > 0 AND q1 > 0)), 0) AS other_effect
+FROM pairs WHERE year IN (SELECT year FROM years) GROUP BY ALL"""
+
+MEASURE_LIBRARY_PREFIX_CHECK_SQL = """WITH codes AS (
+  SELECT DISTINCT bnf_code FROM prescribing WHERE bnf_code IS NOT NULL
+),
+listed AS (
+  SELECT measure AS measure_name, role, prefix, count(*) AS times_listed FROM measure_prefixes GROUP BY ALL
+)
+SELECT l.measure_name, l.role, l.prefix, l.times_listed,
+       (SELECT count(*) FROM codes c WHERE starts_with(c.bnf_code, l.prefix)) AS matched_codes,
+       EXISTS (SELECT 1 FROM listed o WHERE o.measure_name = l.measure_name AND o.role = l.role
+               AND o.prefix <> l.prefix AND starts_with(l.prefix, o.prefix)) AS redundant,
+       CASE WHEN l.role = 'numerator' THEN (
+         SELECT count(*) FROM codes c
+         WHERE starts_with(c.bnf_code, l.prefix) AND (l.measure_name, c.bnf_code) NOT IN (
+           SELECT (d.measure_name, x.bnf_code) FROM codes x JOIN listed d ON starts_with(x.bnf_code, d.prefix)
+           WHERE d.role = 'denominator')) END AS outside_denominator
+FROM listed l"""
+
+MEASURE_LIBRARY_POTENTIAL_SAVINGS_SQL = """WITH facts AS (
+  SELECT practice, make_date(year, month, 1) AS date, bnf_code,
+         sum(total_quantity * 1000)::HUGEINT AS q, sum(actual_cost) AS c,
+         substr(bnf_code, 1, 9) AS chemical, substr(bnf_code, 14, 2) AS strength
+  FROM prescribing
+  WHERE month BETWEEN 1 AND 12 AND year IS NOT NULL AND bnf_code IS NOT NULL
+    AND total_quantity IS NOT NULL AND actual_cost IS NOT NULL
+  GROUP BY ALL
+),
+prices AS (
+  SELECT date, chemical, strength, sum(c * 100)::HUGEINT AS g_cost, sum(q)::HUGEINT AS g_q
+  FROM facts WHERE substr(bnf_code, 10, 2) = 'AA' GROUP BY ALL HAVING sum(q) <> 0
+),
+brands AS (
+  SELECT DISTINCT p.measure AS measure_name, f.bnf_code
+  FROM (SELECT DISTINCT bnf_code FROM facts) f JOIN measure_prefixes p ON starts_with(f.bnf_code, p.prefix)
+  WHERE p.role = 'numerator' AND substr(p.prefix, 10, 1) = 'B'
+),
+sums AS (
+  SELECT b.measure_name, f.practice, f.date, sum(f.c) AS brand_cost,
+         coalesce(sum(f.c) FILTER (p.g_q IS NULL), 0) AS unpriced_cost,
+         sum((f.q * p.g_cost)::DOUBLE / (p.g_q * 100)::DOUBLE) AS generic_cost
+  FROM facts f JOIN brands b USING (bnf_code) LEFT JOIN prices p USING (date, chemical, strength)
+  GROUP BY ALL
+)
+SELECT *, (brand_cost - unpriced_cost)::DOUBLE - generic_cost AS saving FROM sums"""

@@ -1,6 +1,6 @@
-"""The two whole measure jobs, each writing every output the analysis produces.
+"""The whole jobs, each writing every output its analysis produces.
 
-Each run writes the extract, the practice measure and the registered measure,
+Each measure run writes the extract, the practice measure and the registered measure,
 then builds trends, deciles, regional roll-ups and the five regional panels
 from the registered measure as written: reading it back cuts the lineage, so
 the nine downstream outputs neither recompute the fact aggregate nor depend
@@ -13,14 +13,16 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rxpeer.operators import benchmarks, costs, rollups
+from rxpeer.operators import benchmarks, costs, library, patient_rates, rollups
 from rxpeer.operators.extract import extract
 from rxpeer.operators.measures import practice_measure, with_register
-from rxpeer.workspace import output_dir
-from rxpeer.schemas import REGISTERED_MEASURE_COLUMNS
-from rxpeer.sources import tables
-from rxpeer.sources.reports import write_and_read, write_csv_report
+from rxpeer.operators.joins import bounded_broadcast
+from rxpeer.workspace import output_dir, reused
+from rxpeer.schemas import MEASURE_COMPONENTS, REGISTERED_MEASURE_COLUMNS
+from rxpeer.sources import csv_text, tables
+from rxpeer.sources.reports import write_and_read, write_csv_report, write_table
 from rxpeer.spec import DESOGESTREL, REGIONS, STATIN, MeasureSpec
 
 
@@ -64,3 +66,52 @@ def statin_full_run(spark: SparkSession, tables_dir: str, out_dir: str | None =
     out = output_dir(spark, "statin_full_run", out_dir, tables_dir)
     return run_measure(spark, tables.prescribing(spark, tables_dir),
                        tables.practices(spark, tables_dir), STATIN, out, with_unit_cost=True)
+
+
+def patient_rate_full_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Items and spend per 1,000 patients per practice, month and drug group; returns the practice rates.
+
+    Also writes the monthly deciles of both rates and the rates per region.
+    """
+    out = output_dir(spark, "patient_rate_full_run", out_dir, tables_dir)
+    rates = write_and_read(spark, patient_rates.practice_rates(
+        tables.prescribing(spark, tables_dir), tables.practices(spark, tables_dir),
+        tables.list_sizes(spark, tables_dir)), os.path.join(out, "practice_rates"))
+    long = rates.unpivot(["drug_group", "date"], list(patient_rates.RATES), "rate", "value")
+    write_table(benchmarks.quantile_table(long, ["drug_group", "date", "rate"], "value", "value"),
+                os.path.join(out, "deciles"))
+    write_table(patient_rates.region_rates(rates), os.path.join(out, "region_rates"))
+    return rates
+
+
+def release_to_measures_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """From raw release and register lines to every library measure per registered practice.
+
+    Identical resends are left out before parsing. Writes the typed prescribing
+    rows, the register, both quarantines, the practice measures (returned), their
+    monthly deciles and the measures per region; a rerun replaces them all.
+    """
+    out = output_dir(spark, "release_to_measures_run", out_dir, tables_dir)
+
+    def path(name):
+        return os.path.join(out, name)
+
+    lines = tables.release_lines(spark, tables_dir)
+    resends = reused(csv_text.resent_file_check(lines).filter("identical").select("file_name"))
+    parsed = reused(csv_text.parse_release_lines(
+        lines.join(bounded_broadcast(resends), "file_name", "left_anti")))
+    write_table(csv_text.bad_release_lines(parsed), path("release_quarantine"))
+    facts = write_and_read(spark, csv_text.good_release_rows(parsed), path("prescribing"))
+
+    register_lines = reused(csv_text.parse_register_lines(tables.register_lines(spark, tables_dir)))
+    write_table(csv_text.bad_register_lines(register_lines), path("register_quarantine"))
+    register = write_and_read(spark, csv_text.register_snapshot(register_lines), path("register"))
+
+    measures = library.library_practice_measure(facts, tables.measure_prefixes(spark, tables_dir))
+    measures = write_and_read(spark, library.registered_library(measures, register).select(
+        "measure_name", "practice", "date", "LCG", *(F.col(c).cast(
+            "decimal(28,2)" if c.endswith("_spend") else "bigint").alias(c) for c in MEASURE_COMPONENTS),
+        "measure"), path("practice_measures"))
+    write_table(benchmarks.quantile_table(measures, ["measure_name", "date"]), path("deciles"))
+    write_table(library.library_region_measure(measures.drop("LCG"), register), path("region_measures"))
+    return measures

@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("prescribing", "practices", "release_lines", "register_lines", "measure_prefixes")
+TABLES = ("prescribing", "practices", "release_lines", "register_lines", "measure_prefixes",
+          "list_sizes")
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -37,3 +38,7 @@ def register_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def measure_prefixes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "measure_prefixes")
+
+
+def list_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "list_sizes")

@@ -10,7 +10,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("prescribing", "practices", "release_lines", "register_lines", "measure_prefixes")
+TABLES = ("prescribing", "practices", "release_lines", "register_lines", "measure_prefixes",
+          "list_sizes")
 
 
 def duck_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:

@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from rxpeer.plans import (
-    analysis_jobs, analysis_sql, facts_sql, facts_table, ingest_jobs, ingest_sql, measure_jobs,
-    measure_sql,
+    analysis_jobs, analysis_sql, facts_sql, facts_table, full_runs, full_runs_sql, ingest_jobs, ingest_sql,
+    measure_jobs, measure_sql,
 )
 from tests.rows import assert_same_rows
 
@@ -14,7 +14,8 @@ from tests.rows import assert_same_rows
 def _pairs():
     pairs = []
     for jobs, sql in ((measure_jobs, measure_sql), (analysis_jobs, analysis_sql),
-                      (facts_table, facts_sql), (ingest_jobs, ingest_sql)):
+                      (facts_table, facts_sql), (ingest_jobs, ingest_sql),
+                      (full_runs, full_runs_sql)):
         for const in sorted(n for n in dir(sql) if n.endswith("_SQL") and not n.startswith("_")):
             name = const[:-4].lower()
             pairs.append(pytest.param(getattr(jobs, name), getattr(sql, const), id=name))
