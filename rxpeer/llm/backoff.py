@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxpeer.llm.tokens import (
-    FOLDED, mix, owners, pack, runs, text_slices, unpack, word_hashes,
+    FOLDED, free_memory, mix, owners, pack, runs, text_slices, unpack, word_hashes,
 )
 from rxpeer.workspace import reused
 
@@ -170,11 +170,15 @@ def text_scores(docs: DataFrame, training: str, id_col: str = "doc_id",
                 if size >= PACK_TOKENS:
                     yield from _packed_tokens(*map(np.concatenate, zip(*waiting)), frequent, buckets)
                     waiting, size = [], 0
+                    free_memory()
         if size:
             yield from _packed_tokens(*map(np.concatenate, zip(*waiting)), frequent, buckets)
+        del waiting
+        free_memory()
 
     def count(table: pa.Table) -> pa.Table:
         """One bucket's share of every text's score, and its pairs by earlier word."""
+        free_memory()
         columns = []
         for row in table.to_pylist():
             known = unpack([row["before"]], np.uint64)
@@ -254,6 +258,7 @@ def text_scores(docs: DataFrame, training: str, id_col: str = "doc_id",
 
     def weigh(table: pa.Table) -> pa.Table:
         """Sum over each text's unseen pairs of log10(backoff weight * count of the earlier word)."""
+        free_memory()
         seen, unseen = ([r for r in table.to_pylist() if r["kind"] == kind] for kind in ("earlier", "unseen"))
         if not unseen:
             return pa.Table.from_pylist([], _PARTS_ARROW)
@@ -282,6 +287,7 @@ def text_scores(docs: DataFrame, training: str, id_col: str = "doc_id",
         ("base_score", pa.float64()), ("score", pa.float64())])
 
     def add(table: pa.Table) -> pa.Table:
+        free_memory()
         sums, more = ([r for r in table.to_pylist() if r["kind"] == kind] for kind in ("texts", "weights"))
         own, text = np.unique(unpack([r["keys"] for r in sums], np.int64), return_inverse=True)
         n = len(own)

@@ -29,7 +29,7 @@ from rxpeer.llm.repeats import (
     repeated_places,
 )
 from rxpeer.llm.tokens import (
-    BYTES, gram, mix, pack, prefix_sums, ranges, runs, text_slices, unpack,
+    BYTES, free_memory, gram, mix, pack, prefix_sums, ranges, runs, text_slices, unpack,
 )
 from rxpeer.workspace import reused
 
@@ -188,11 +188,15 @@ def without_repeated_strings(docs: DataFrame, length: int = 200, q: int = 48,
                     yield from batches(_packed_runs([*map(np.concatenate, zip(*waiting))], buckets),
                                        _RUNS_ARROW)
                     waiting, size = [], 0
+                    free_memory()
         if size:
             yield from batches(_packed_runs([*map(np.concatenate, zip(*waiting))], buckets),
                                _RUNS_ARROW)
+        del waiting
+        free_memory()
 
     def refined(table: pa.Table) -> pa.Table:
+        free_memory()
         out, columns = [], [[] for _ in range(6)]
         kinds = (np.uint64, np.uint64, np.int64, np.int32, np.int32, np.uint8)
         for r in table.to_pylist():
@@ -219,6 +223,7 @@ def without_repeated_strings(docs: DataFrame, length: int = 200, q: int = 48,
     half = length // 2
 
     def deepened(group: pa.Table, asked: pa.Table) -> pa.Table:
+        free_memory()
         wanted = unpack(asked["texts"], np.int64)
         order = np.argsort(wanted, kind="stable")
         wanted = wanted[order]
@@ -257,6 +262,7 @@ def without_repeated_strings(docs: DataFrame, length: int = 200, q: int = 48,
         repeated_places(deep, buckets, False))
 
     def cut(group: pa.Table, places: pa.Table) -> pa.Table:
+        free_memory()
         covered, out = Covered(places), []
         ids = group["doc_id"].to_numpy()
         for at, bounds, data in text_slices(group["text"], SLICE_BYTES):

@@ -38,25 +38,36 @@ FOLDED = BYTES.copy()
 FOLDED[65:91] = BYTES[97:123]
 
 
-@functools.lru_cache(maxsize=2)
+@functools.lru_cache(maxsize=1)
 def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    # BASE**i and BASE**-i for i below 2**bits; BASE is odd, so it has an inverse.
-    up, down = (np.full(1 << bits, x, np.uint64) for x in (BASE, pow(BASE, -1, 1 << 64)))
+    # BASE**i and BASE**-i for i up to 2**bits; BASE is odd, so it has an inverse.
+    up, down = (np.full((1 << bits) + 1, x, np.uint64) for x in (BASE, pow(BASE, -1, 1 << 64)))
     up[0] = down[0] = 1
     return np.multiply.accumulate(up), np.multiply.accumulate(down)
 
 
+def _powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
+    # Slices of up to 2**21 items share one table, which each worker keeps.
+    return _powers(max(21, (n - 1).bit_length()))
+
+
+def free_memory() -> None:
+    """Returns unused memory to the system: workers live on between tasks and would keep it."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def prefix_sums(codes: np.ndarray) -> np.ndarray:
     """Sums from which `gram` takes the hash of any range of the codes."""
     sums = np.zeros(len(codes) + 1, np.uint64)
-    up, _ = _powers(max(20, len(codes).bit_length()))
+    up, _ = _powers_to(len(codes))
     np.cumsum(codes * up[:len(codes)], out=sums[1:])
     return sums
 
 
 def gram(sums: np.ndarray, start: np.ndarray | slice, end: np.ndarray | slice) -> np.ndarray:
     """Hashes of the ranges [start, end): equal ranges hash alike wherever they lie."""
-    _, down = _powers(max(20, (len(sums) - 1).bit_length()))
+    _, down = _powers_to(len(sums) - 1)
     return mix((sums[end] - sums[start]) * down[start])
 
 
