@@ -180,10 +180,10 @@ def text_scores(docs: DataFrame, training: str, id_col: str = "doc_id",
         """One bucket's share of every text's score, and its pairs by earlier word."""
         free_memory()
         columns = []
-        for row in table.to_pylist():
-            known = unpack([row["before"]], np.uint64)
-            columns.append((np.repeat(unpack([row["words"]], np.uint64), unpack([row["counts"]], np.int32)),
-                            known[unpack([row["which"]], np.int32)], unpack([row["texts"]], np.int64)))
+        for row in zip(*(table[c] for c in _TOKENS)):
+            words, counts, before, which, texts = (
+                unpack([x], kind) for x, kind in zip(row, (np.uint64, np.int32, np.uint64, np.int32, np.int64)))
+            columns.append((np.repeat(words, counts), before[which], texts))
         words, before, texts = map(np.concatenate, zip(*columns))
         del columns
         order = np.lexsort((before, words))

@@ -197,17 +197,17 @@ def without_repeated_strings(docs: DataFrame, length: int = 200, q: int = 48,
 
     def refined(table: pa.Table) -> pa.Table:
         free_memory()
-        out, columns = [], [[] for _ in range(6)]
         kinds = (np.uint64, np.uint64, np.int64, np.int32, np.int32, np.uint8)
-        for r in table.to_pylist():
-            if not r["anchors"]:
-                out.append({"home": r["bucket"], "final": bool(r["marks"][0]), "texts": r["texts"],
-                            "starts": r["starts"], "lasts": r["lasts"], "marks": r["marks"][1:]})
-                continue
-            for c, name, kind in zip(columns, _RUNS_ARROW.names[1:], kinds):
-                c.append(unpack([r[name]], kind))
-        if columns[0]:
-            columns, new, repeated, different, shared = _sorted_runs(*map(np.concatenate, columns))
+        # Columns are unpacked straight from the table, without a copy of its rows.
+        is_run = [len(anchors.as_buffer()) > 0 for anchors in table["anchors"]]
+        out = []
+        for r in table.filter(pa.array([not x for x in is_run], pa.bool_())).to_pylist():
+            out.append({"home": r["bucket"], "final": bool(r["marks"][0]), "texts": r["texts"],
+                        "starts": r["starts"], "lasts": r["lasts"], "marks": r["marks"][1:]})
+        if any(is_run):
+            columns, new, repeated, different, shared = _sorted_runs(*(
+                unpack([x for x, run in zip(table[name], is_run) if run], kind)
+                for name, kind in zip(_RUNS_ARROW.names[1:], kinds)))
             _, _, texts, starts, lasts, marks = columns
             final = repeated & (marks == 0)
             # Others of the bucket may hold parts of a content, so each content goes on once.
