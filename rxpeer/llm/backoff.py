@@ -34,6 +34,8 @@ from rxpeer.workspace import reused
 
 SLICE_BYTES = 1 << 21
 PACK_TOKENS = 1_000_000
+#: Tokens whose scores are worked out at a time.
+SUM_TOKENS = 1 << 19
 #: A word is frequent if it makes up more than one part in FREQUENT of a task's share.
 FREQUENT = 4
 #: Pairs seen more often count as reliable and lose only TAIL, which keeps some
@@ -202,7 +204,6 @@ def text_scores(docs: DataFrame, training: str, id_col: str = "doc_id",
         if len(frequent):
             words_count = np.where(common >= 0, frequent_counts[common], words_count)
         del words
-        single, seen = words_count[word], pairs_count[pair]
         stats = [int(learned.sum(dtype=np.int64)), distinct] + [
             int((pairs_count == r).sum()) for r in range(1, RARE + 2)]
         rows = [{"kind": "stats", "bucket": 0, "stats": stats}]
@@ -210,15 +211,21 @@ def text_scores(docs: DataFrame, training: str, id_col: str = "doc_id",
         # Each text's sums over this bucket's words.
         own, text = np.unique(texts, return_inverse=True)
         n = len(own)
-        plus = np.log10(single + 1.0)
-        fixed = np.where(seen > RARE, np.log10(np.maximum(seen - TAIL, 1e-9)), 0.0)
-        fixed += np.where(seen == 0, plus, 0.0) - np.where(single > 0, np.log10(np.maximum(single, 1)), 0.0)
+        plus, fixed = np.zeros(n), np.zeros(n)
         tally = np.zeros((n, RARE + 3), np.int32)  # tokens, known, pairs by count 0 to RARE
-        tally[:, 0], tally[:, 1] = np.bincount(text, minlength=n), _sums(text, n, single > 0)
-        for r in range(RARE + 1):
-            tally[:, 2 + r] = _sums(text, n, seen == r)
-        rows += _by_bucket("texts", (own >> 1) % buckets, buckets, own, _sums(text, n, plus),
-                           _sums(text, n, fixed), tally)
+        for at in range(0, len(text), SUM_TOKENS):
+            part = slice(at, at + SUM_TOKENS)
+            of, single, seen = text[part], words_count[word[part]], pairs_count[pair[part]]
+            alone = np.log10(single + 1.0)
+            rest = np.where(seen > RARE, np.log10(np.maximum(seen - TAIL, 1e-9)), 0.0)
+            rest += np.where(seen == 0, alone, 0.0) - np.where(single > 0, np.log10(np.maximum(single, 1)), 0.0)
+            plus += _sums(of, n, alone)
+            fixed += _sums(of, n, rest)
+            tally[:, 0] += np.bincount(of, minlength=n).astype(np.int32)
+            tally[:, 1] += _sums(of, n, single > 0).astype(np.int32)
+            for r in range(RARE + 1):
+                tally[:, 2 + r] += _sums(of, n, seen == r).astype(np.int32)
+        rows += _by_bucket("texts", (own >> 1) % buckets, buckets, own, plus, fixed, tally)
 
         # Pairs seen in training, by earlier word: how many of each count, and their words' counts.
         del text, plus, fixed
@@ -226,7 +233,7 @@ def text_scores(docs: DataFrame, training: str, id_col: str = "doc_id",
         earlier, of = np.unique(before[first], return_inverse=True)
         kinds = np.minimum(pairs_count[pairs_count > 0], RARE + 1) - 1
         pairs = np.bincount(of * (RARE + 1) + kinds, minlength=len(earlier) * (RARE + 1))
-        followers = _sums(of, len(earlier), single[first] + 1.0).astype(np.int64)
+        followers = _sums(of, len(earlier), words_count[word[first]] + 1.0).astype(np.int64)
         pairs = pairs.reshape(-1, RARE + 1)
         for i, at in enumerate(_places(frequent_before, earlier)):
             if at >= 0:
@@ -234,7 +241,7 @@ def text_scores(docs: DataFrame, training: str, id_col: str = "doc_id",
         rest = np.flatnonzero(_places(earlier, np.sort(frequent_before)) < 0)
         rows += _by_bucket("earlier", _bucket(earlier[rest], buckets), buckets, earlier[rest],
                            followers[rest], pairs[rest].astype(np.int64))
-        unseen = np.flatnonzero(seen == 0)
+        unseen = np.flatnonzero((pairs_count == 0)[pair])
         before, texts = before[unseen], texts[unseen]
         rows += _by_bucket("unseen", np.where(_places(before, np.sort(frequent_before)) >= 0,
                                               (texts >> 1) % buckets, _bucket(before, buckets)),
