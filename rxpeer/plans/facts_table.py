@@ -7,9 +7,9 @@ quarantine for rows that have no valid month. Both replace only the
 partitions an input touches, with dynamic partition overwrite, and both are
 idempotent: feeding the same input again changes nothing.
 
-A practice-month's release may arrive in several pieces. Each piece, a delivery,
-is known by a fingerprint of its rows that is stored with them: the same piece
-again replaces itself, and another piece of the same release is added.
+A practice-month's release may arrive in several files. Each file, a delivery,
+is known by a fingerprint of all its rows that is stored with them: the same file
+again replaces itself, and another file's rows of the same release are added.
 """
 
 from __future__ import annotations
@@ -44,16 +44,18 @@ def _fingerprint(columns) -> list:
 
 
 def _delivered(incoming: DataFrame) -> DataFrame:
-    """Adds each row's delivery: a fingerprint of what its file holds of its practice-month's release."""
-    if "source_file" not in incoming.columns:
-        incoming = incoming.withColumn("source_file", F.lit(""))
-    release = [*PRACTICE_MONTH, "published_at"]
-    pieces = incoming.groupBy(*release, "source_file").agg(*_fingerprint(PRESCRIBING_COLUMNS)).select(
-        *release, "source_file", F.concat_ws(":", "rows", "mixed", "summed").alias("delivery"))
-    # The same content under several names counts once.
-    pieces = bounded_broadcast(pieces.groupBy(*release, "delivery").agg(F.min("source_file").alias("source_file")))
-    keys = [*release, "source_file"]
-    pieces = pieces.select(*(F.col(c).alias(f"_{c}") for c in keys), "delivery")
+    """Adds each row's delivery: a fingerprint of its whole file.
+
+    Files that differ are deliveries of their own, also where they hold equal rows of a release.
+    Without source_file, what the input holds of a practice-month's release stands for the file.
+    """
+    named = "source_file" in incoming.columns
+    keys = ["source_file"] if named else [*PRACTICE_MONTH, "published_at"]
+    pieces = incoming.groupBy(*keys).agg(*_fingerprint(PRESCRIBING_COLUMNS)).select(
+        *keys, F.concat_ws(":", "rows", "mixed", "summed").alias("delivery"))
+    if named:  # the same file under several names counts once
+        pieces = pieces.groupBy("delivery").agg(F.min("source_file").alias("source_file"))
+    pieces = bounded_broadcast(pieces.select(*(F.col(c).alias(f"_{c}") for c in keys), "delivery"))
     return incoming.join(pieces, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in keys]).select(*STORED_COLUMNS)
 
 
@@ -67,8 +69,8 @@ def in_months(months: list) -> Column:
 def merge_releases(spark: SparkSession, facts_path: str, incoming: DataFrame) -> DataFrame:
     """Merge new release rows into the facts table, replacing the practice-months they revise.
 
-    Rows may carry their source_file; what one file (or else the whole input) holds
-    of a practice-month's release is one delivery. A delivery merged before
+    Rows may carry their source_file, and each file is one delivery; without it, what
+    the input holds of a practice-month's release is one. A delivery merged before
     replaces itself, and further parts of a release are added to it. Only the months that the input touches are read;
     their list is bounded by the calendar. The merged partitions are
     checkpointed before they replace the table's, since they are computed

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime
 import os
+from functools import reduce
 
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxpeer.operators.measures import practice_measure
@@ -169,6 +171,21 @@ def test_a_release_in_several_parts_keeps_every_row(spark, scratch_dir):
     assert sorted(r.total_items for r in merged.collect()) == [2, 4]
 
 
+def test_equal_rows_of_a_release_in_different_files_all_count(spark, scratch_dir):
+    day = datetime.datetime(2014, 3, 1)
+    row, others = (1, 2014, 1, "a", 3, day), [(p, 2014, 1, "a", 5, day) for p in (2, 3, 4)]
+
+    def files(*numbers):
+        return reduce(DataFrame.unionByName, (
+            _release_rows(spark, [row, others[i]]).withColumn("source_file", F.lit(name)) for name, i in numbers))
+
+    path = os.path.join(scratch_dir, "facts")
+    # Two files at once, a third one later, and the first and third again under other names.
+    for batch in (files(("a", 0), ("b", 1)), files(("c", 2)), files(("d", 0), ("e", 2), ("f", 2))):
+        merged = facts_table.merge_releases(spark, path, batch)
+    assert sorted(r.total_items for r in merged.collect()) == [3, 3, 3, 5, 5, 5]
+
+
 def test_a_merge_reads_only_the_months_it_touches(spark, scratch_dir):
     day = datetime.datetime(2014, 3, 1)
     path = os.path.join(scratch_dir, "facts")
