@@ -1,18 +1,21 @@
 """Quality rules whose cut-offs limit how many good documents they reject.
 
 Each rule compares one share of a text with a cut-off. The cut-offs are chosen
-on labelled documents, for each stratum by itself: a candidate is safe if an exact
-binomial test rules out that it rejects more than the allowed share of good
-documents, and the strictest safe candidate is used. The error level is divided
-among all strata, rules and candidates (Bonferroni), so all guarantees hold at
-once. A stratum with too few labelled documents for any guarantee rejects nothing
-by these rules.
+on labelled documents, for each stratum by itself, along one fixed sequence of
+steps from loose to strict. An exact binomial test checks at each step that all
+rules together reject no more than the allowed share of good documents. The
+sequence ends at the first step that fails, so its tests share one error level
+and only the strata divide it (Bonferroni). With an allowed share of 2%, some 220
+good documents suffice in each of four strata. A stratum with too few labelled
+documents for any guarantee rejects nothing by these rules.
 
 Everything here is built from column functions; no Python runs on the executors.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +24,13 @@ from rxpeer.workspace import reused
 
 SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
-#: Candidate cut-offs of every rule, strictest first.
-CUTOFFS = (0.005, 0.01, 0.02, 0.03, 0.05, 0.08, 0.12, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
 RULES = ("symbol_share", "shout_share", "dup_line_share", "repeat_word_share")
+COARSE = (0.9, 0.8, 0.7, 0.6, 0.5, 0.4)
+FINE = (0.3, 0.2, 0.12, 0.08, 0.05, 0.03, 0.02, 0.01, 0.005)
+#: Cut-offs in the order of RULES, loosest first. Prose repeats itself more often than it holds
+#: symbols, so the first two rules become strict before the last two do.
+STEPS = (*((c,) * 4 for c in COARSE), *((c, c, COARSE[-1], COARSE[-1]) for c in FINE),
+         *((FINE[-1], FINE[-1], c, c) for c in FINE))
 
 
 def let(value: Column, then) -> Column:
@@ -118,27 +125,24 @@ def binomial_tail(rejected: Column, count: Column, rate: float) -> Column:
 
 
 def safe_cutoffs(good: DataFrame, stratum: str, false_rejection: float, error: float) -> DataFrame:
-    """(stratum, cutoffs): for each rule the strictest safe cut-off, or null.
+    """(stratum, cutoffs): the rules' cut-offs at the strictest safe step, or null.
 
     good holds measured documents known to be good. All rules together reject
     at most the share false_rejection of each stratum's good documents, with
     probability 1 - error.
     """
-    rate = false_rejection / len(RULES)
+    def rejects(step: tuple[float, ...]) -> Column:
+        return reduce(Column.__or__, (share > c for share, c in zip(shares().values(), step)))
+
     counts = reused(good.groupBy(F.col(stratum).alias("stratum")).agg(
-        F.count("*").alias("n"),
-        *(F.array(*(F.count_if(share > c) for c in CUTOFFS)).alias(rule)
-          for rule, share in shares().items())))
-    tests = max(1, counts.count()) * len(RULES) * len(CUTOFFS)
-
-    def strictest(rule: str) -> Column:
-        tried = F.arrays_zip(F.array(*map(F.lit, CUTOFFS)).alias("cutoff"), F.col(rule).alias("rejected"))
-        # More than the allowed share among the labelled documents cannot be safe.
-        safe = F.filter(tried, lambda t: F.when(t["rejected"] > F.col("n") * rate, False).otherwise(
-            binomial_tail(t["rejected"], F.col("n"), rate) <= error / tests))
-        return F.array_min(F.transform(safe, lambda t: t["cutoff"])).alias(rule)
-
-    return counts.select("stratum", F.struct(*map(strictest, RULES)).alias("cutoffs"))
+        F.count("*").alias("n"), F.array(*(F.count_if(rejects(step)) for step in STEPS)).alias("rejected")))
+    level = error / max(1, counts.count())
+    # A stricter step rejects no fewer documents, so the safe steps are those before the first failure.
+    # More than the allowed share among the labelled documents cannot be safe.
+    safe = F.filter("rejected", lambda k: F.when(k > F.col("n") * false_rejection, False).otherwise(
+        binomial_tail(k, F.col("n"), false_rejection) <= level))
+    steps = F.array(*(F.struct(*(F.lit(c).alias(rule) for rule, c in zip(RULES, step))) for step in STEPS))
+    return counts.select("stratum", F.get(steps, F.size(safe) - 1).alias("cutoffs"))
 
 
 def quality_verdicts(docs: DataFrame, labels: DataFrame, min_words: int = 50,

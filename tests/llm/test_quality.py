@@ -60,3 +60,21 @@ def test_junk_goes_and_good_documents_stay(spark):
     for stratum in (0, 1):
         good = [i for i in range(6000) if i % 20 and (i % 3 > 0) == stratum]
         assert sum(i not in kept for i in good) <= 0.1 * len(good)
+
+
+def test_a_few_hundred_labels_suffice_for_each_stratum(spark):
+    # Made-up documents: prose, of which some repeats a line, and junk with a symbol after every word.
+    rng = random.Random(3)
+    rows, labels = [], []
+    for i in range(1200):
+        text = prose(rng, 60)
+        if i % 10 == 0:
+            text = " ".join(w + "#" for w in text.split())
+        elif i % 10 == 1:
+            text = "\n".join([text.replace("\n", " "), "one more line", "one more line"])
+        rows.append((i, text, "abcd"[i // 300]))
+        labels.append((i, int(i % 10 > 0)))
+    kept = {r.doc_id for r in quality_verdicts(
+        spark.createDataFrame(rows, "doc_id long, text string, lang string"),
+        spark.createDataFrame(labels, "doc_id long, quality int")).where("kept or base_failed").collect()}
+    assert kept == {i for i in range(1200) if i % 10}
