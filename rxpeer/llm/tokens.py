@@ -97,9 +97,13 @@ def text_slices(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray,
         at = to
 
 
-def word_ranges(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(starts, ends, first): byte range of every word, and each text's first word number."""
-    inside = ~SPACE[data]
+def word_ranges(data: np.ndarray, bounds: np.ndarray,
+                gaps: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(starts, ends, first): byte range of every word, and each text's first word number.
+
+    gaps tells for each byte whether it separates words.
+    """
+    inside = ~gaps[data]
     cuts = np.unique(bounds[(bounds > 0) & (bounds < len(data))])
     begins, stops = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
@@ -110,10 +114,10 @@ def word_ranges(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, np.flatnonzero(stops) + 1, np.searchsorted(starts, bounds)
 
 
-def word_hashes(data: np.ndarray, bounds: np.ndarray,
-                codes: np.ndarray = BYTES) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, bounds: np.ndarray, codes: np.ndarray = BYTES,
+                gaps: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
     """(hashes, first): a 64-bit hash of every word, and each text's first word number."""
-    starts, ends, first = word_ranges(data, bounds)
+    starts, ends, first = word_ranges(data, bounds, gaps)
     return gram(prefix_sums(codes[data]), starts, ends), first
 
 
