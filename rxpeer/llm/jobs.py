@@ -1,7 +1,7 @@
 """Corpus jobs over a folder of tables: each takes (spark, tables_dir) and returns a DataFrame.
 
-The jobs apply the operators of this package to the whole `documents` or
-`embeddings` table and report digests of the texts they change.
+The jobs apply the operators of this package to the whole `documents`, `embeddings`
+or `pages` table and report digests of the texts they change.
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxpeer.llm import (
-    backoff, licenses, lines, mixing, near_duplicates, packing, quality, substrings, suffixes, vectors,
+    backoff, licenses, lines, main_text, mixing, near_duplicates, packing, quality, search, substrings,
+    suffixes, vectors,
 )
 from rxpeer.sources.tables import read_table
 
@@ -81,3 +82,14 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without lines that repeat, exactly or nearly, an earlier one."""
     return lines.without_repeated_lines(read_table(spark, tables_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.main_texts(read_table(spark, tables_dir, "pages"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to look for leaked items."""
+    return search.ranked_documents(read_table(spark, tables_dir, "documents"),
+                                   read_table(spark, tables_dir, "benchmark"), k=10)
