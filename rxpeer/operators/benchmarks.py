@@ -26,20 +26,14 @@ def _long_form(wide: DataFrame, keys: list[str], value_name: str) -> DataFrame:
 
 
 def quantile_table(df: DataFrame, keys: list[str], value: str = "measure",
-                   value_name: str = "measure", approx_accuracy: int | None = None) -> DataFrame:
+                   value_name: str = "measure") -> DataFrame:
     """Nine quantiles of `value` per group, in long form (keys, stat, value_name).
 
-    Exact type-7 interpolation by default; with approx_accuracy, Spark's
-    percentile_approx, whose answer is always one of the group's values and
-    whose rank error is at most n / approx_accuracy. Null values are skipped
-    and a group of nulls gives nine null rows.
+    Exact type-7 interpolation. Null values are skipped and a group of nulls
+    gives nine null rows.
     """
-    x = F.col(value).cast(T.DoubleType())
-    if approx_accuracy is None:
-        q = F.percentile(x, list(DECILE_LEVELS))
-    else:
-        q = F.percentile_approx(x, list(DECILE_LEVELS), approx_accuracy)
-    agg = df.groupBy(*keys).agg(q.alias("q"))
+    agg = df.groupBy(*keys).agg(
+        F.percentile(F.col(value).cast(T.DoubleType()), list(DECILE_LEVELS)).alias("q"))
     wide = agg.select(*keys, *[F.col("q")[i].alias(s) for i, s in enumerate(DECILE_STATS)])
     return _long_form(wide, keys, value_name)
 
@@ -54,9 +48,31 @@ def region_deciles(registered: DataFrame) -> DataFrame:
     return quantile_table(registered, ["LCG", "date"]).select("LCG", "date", "stat", "measure")
 
 
+#: Levels that the sketch of a month is asked for, evenly spaced from 0 to 1.
+SKETCH_LEVELS = 400
+
+
 def approx_deciles(registered: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Monthly deciles from a quantile sketch, for practice counts too large to keep exactly."""
-    return quantile_table(registered, ["date"], approx_accuracy=accuracy)
+    """Monthly deciles from a quantile sketch, for practice counts too large to keep exactly.
+
+    Each value is one of the month's n measures. For decile p it is the one whose rank is
+    nearest to (n - 1) p while n is below SKETCH_LEVELS; beyond, the rank is off by
+    at most n / (2 SKETCH_LEVELS) + n / accuracy + 1. The sketch takes constant levels only,
+    so it is asked for many and the month's count selects among them.
+    """
+    levels = [i / SKETCH_LEVELS for i in range(SKETCH_LEVELS + 1)]
+    x = F.col("measure").cast(T.DoubleType())
+    months = registered.groupBy("date").agg(
+        F.count("measure").alias("n"), F.percentile_approx(x, levels, accuracy).alias("q"))
+
+    def at(decile: int) -> Column:
+        # The middle of the levels that all stand for the nearest rank.
+        rank = F.expr(f"(2 * (n - 1) * {decile} + 10) div 20")
+        return F.get("q", F.round((rank + 0.5) / F.col("n") * SKETCH_LEVELS).cast("int"))
+
+    wide = months.select("date", *(
+        F.when(F.col("n") > 0, at(i)).alias(stat) for i, stat in enumerate(DECILE_STATS, 1)))
+    return _long_form(wide, ["date"], "measure")
 
 
 def _member_months(members: DataFrame, decile_df: DataFrame) -> DataFrame:

@@ -1,13 +1,14 @@
 """Keeping a cleaned prescribing facts table current as releases arrive.
 
-Two layouts are maintained. merge_releases keeps the latest revision of
-every practice-month in a table partitioned by year and month; write_by_month
+Three jobs maintain them. merge_releases adds new releases to a table of the latest
+revision of every practice-month, partitioned by year and month; refresh_facts
+brings such a table in line with facts that hold every release; write_by_month
 keeps the dated facts in a table partitioned by month date, with a separate
-quarantine for rows that have no valid month. Both replace only the
-partitions an input touches, with dynamic partition overwrite, and both are
+quarantine for rows that have no valid month. All replace only the
+partitions an input changes, with dynamic partition overwrite, and all are
 idempotent: feeding the same input again changes nothing.
 
-A practice-month's release may arrive in several files. Each file, a delivery,
+For merge_releases, a practice-month's release may arrive in several files. Each file, a delivery,
 is known by a fingerprint of all its rows that is stored with them: the same file
 again replaces itself, and another file's rows of the same release are added.
 """
@@ -90,6 +91,32 @@ def merge_releases(spark: SparkSession, facts_path: str, incoming: DataFrame) ->
     return spark.read.schema(PRESCRIBING_SCHEMA).parquet(facts_path).select(*PRESCRIBING_COLUMNS)
 
 
+def _changed(current: DataFrame, held: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of current in partitions whose content differs from what the table holds."""
+    new, old = (x.groupBy(*keys).agg(*_fingerprint(PRESCRIBING_COLUMNS)) for x in (current, held))
+    figures = ["rows", "mixed", "summed"]
+    same = [new[c].eqNullSafe(old[c]) for c in [*keys, *figures]]
+    # Read from the table that is about to be overwritten, so checkpointed first. The
+    # list is bounded by the calendar.
+    due = new.join(old, same, "left_anti").select(*(F.col(k).alias(f"_{k}") for k in keys)).checkpoint(eager=True)
+    return current.join(F.broadcast(due), [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys], "left_semi")
+
+
+def refresh_facts(spark: SparkSession, facts_path: str, facts: DataFrame) -> DataFrame:
+    """Bring the facts table in line with facts, which hold every release of their months.
+
+    A month is written when its latest revision differs from what the table holds, so
+    new releases, further rows of a known release and withdrawn rows all arrive, and the same
+    facts again change nothing. Months that facts lack stay as they are.
+    """
+    current = latest_revision(facts)
+    if _exists(spark, facts_path):
+        held = spark.read.schema(PRESCRIBING_SCHEMA).parquet(facts_path)
+        current = _changed(current, held, ["year", "month"])
+    _replace_partitions(current, facts_path, ["year", "month"])
+    return spark.read.schema(PRESCRIBING_SCHEMA).parquet(facts_path).select(*PRESCRIBING_COLUMNS)
+
+
 def write_by_month(spark: SparkSession, facts: DataFrame, out: str) -> DataFrame:
     """Write the latest revision of facts partitioned by month, replacing only republished months.
 
@@ -104,13 +131,7 @@ def write_by_month(spark: SparkSession, facts: DataFrame, out: str) -> DataFrame
     write_table(latest_revision(facts.filter(~valid_month())), os.path.join(out, "quarantine"))
     valid = with_month_date(latest_revision(facts.filter(valid_month())))
     if _exists(spark, table_path):
-        new, held = (x.groupBy("date").agg(*_fingerprint(PRESCRIBING_COLUMNS))
-                     for x in (valid, spark.read.parquet(table_path)))
-        due = new.join(held, ["date", "rows", "mixed", "summed"], "left_anti").select("date")
-        # The list of due months is read from the table that is about to be
-        # overwritten, so it is checkpointed first.
-        due = due.checkpoint(eager=True)
-        valid = valid.join(F.broadcast(due), "date", "left_semi")
+        valid = _changed(valid, spark.read.parquet(table_path), ["date"])
     _replace_partitions(valid, table_path, ["date"])
     written = spark.read.parquet(table_path)
     return written.groupBy("date").agg(
@@ -129,6 +150,6 @@ def facts_by_month_write(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 def prescribing_latest_revision(spark: SparkSession, tables_dir: str,
                                 out_dir: str | None = None) -> DataFrame:
-    """Each practice-month's rows from its latest release, merged into a facts table."""
+    """Each practice-month's rows from its latest release, kept in a facts table."""
     out = output_dir(spark, "prescribing_latest_revision", out_dir, tables_dir)
-    return merge_releases(spark, os.path.join(out, "facts"), tables.prescribing(spark, tables_dir))
+    return refresh_facts(spark, os.path.join(out, "facts"), tables.prescribing(spark, tables_dir))

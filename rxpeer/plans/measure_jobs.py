@@ -240,7 +240,7 @@ def statin_region_deciles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_desogestrel_deciles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monthly desogestrel deciles from a quantile sketch (rank error at most n/10000)."""
+    """Monthly desogestrel deciles from a quantile sketch; each is a practice's own measure."""
     return benchmarks.approx_deciles(spec_registered_measure(spark, tables_dir, DESOGESTREL))
 
 

@@ -229,24 +229,25 @@ RESEND_SUFFIX = "_resend.csv"
 def resent_file_check(lines: DataFrame) -> DataFrame:
     """Each resent file matched to its original, and whether their lines are identical.
 
-    Lines are compared as (line_no, text without one trailing CR) sets with an
-    equi-join on (original name, line_no, text), so no file is gathered into
-    one task.
+    Files are compared by one fingerprint each of their set of (line_no, text without one
+    trailing CR): 128 bits of every distinct line, added up in any order. Only hashes
+    are shuffled, and only for resent files and names that a resent file may stand for.
     """
+    suffix = len(RESEND_SUFFIX)
+    is_resent = F.col("file_name").endswith(RESEND_SUFFIX)
+    original = F.concat(F.expr(f"left(file_name, length(file_name) - {suffix})"), F.lit(".csv"))
+    wanted = lines.where(is_resent).select("file_name").distinct().select(
+        F.explode(F.array("file_name", original)).alias("file_name")).distinct()
     text = without_cr("line")
-    resent = (lines.filter(F.col("file_name").endswith(RESEND_SUFFIX))
-              .select("file_name", "line_no", text.alias("text"),
-                      F.concat(F.expr(f"left(file_name, length(file_name) - {len(RESEND_SUFFIX)})"),
-                               F.lit(".csv")).alias("original_file")))
-    originals = lines.select(F.col("file_name").alias("original_file"), "line_no",
-                             text.alias("text"))
-    orig_counts = originals.groupBy("original_file").agg(F.count(F.lit(1)).alias("orig_lines"))
-    matched = (resent.join(originals, ["original_file", "line_no", "text"], "inner")
-               .groupBy("file_name").agg(F.count(F.lit(1)).alias("matched")))
-    per_file = resent.groupBy("file_name", "original_file").agg(F.count(F.lit(1)).alias("lines"))
-    out = (per_file.join(orig_counts, "original_file", "left").join(matched, "file_name", "left"))
-    present = F.col("orig_lines").isNotNull()
-    identical = (present & (F.col("orig_lines") == F.col("lines"))
-                 & (F.coalesce(F.col("matched"), F.lit(0)) == F.col("lines")))
-    return out.select("file_name", "original_file", present.alias("original_present"),
-                      identical.alias("identical"), "lines")
+    prints = (lines.join(bounded_broadcast(wanted), "file_name", "left_semi")
+              .groupBy("file_name", "line_no", F.xxhash64("line_no", text).alias("a"),
+                       F.xxhash64(F.lit(1), "line_no", text).alias("b")).agg(F.count(F.lit(1)).alias("copies"))
+              .groupBy("file_name").agg(
+                  F.sum("copies").alias("lines"),
+                  F.struct(F.count(F.lit(1)), F.bit_xor("a"), F.bit_xor("b"),
+                           F.sum(F.col("a").cast("decimal(38,0)"))).alias("print")))
+    originals = prints.select(F.col("file_name").alias("original_file"), F.col("print").alias("original_print"))
+    return (prints.where(is_resent).withColumn("original_file", original)
+            .join(originals, "original_file", "left")
+            .select("file_name", "original_file", F.col("original_print").isNotNull().alias("original_present"),
+                    F.coalesce(F.col("print") == F.col("original_print"), F.lit(False)).alias("identical"), "lines"))

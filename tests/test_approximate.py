@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import bisect
+import datetime
 from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from rxpeer.operators.benchmarks import DECILE_LEVELS, DECILE_STATS
+from rxpeer.operators.benchmarks import DECILE_LEVELS, DECILE_STATS, approx_deciles
 from rxpeer.plans import analysis_jobs, measure_jobs
 from rxpeer.spec import DESOGESTREL
 
@@ -35,11 +36,19 @@ def test_approx_deciles_are_month_values_within_rank_error(spark, sf001):
             assert lo <= hi, (date, p, v)           # one of the month's values
             target = (n - 1) * p
             nearest = min(max(target, lo), hi)      # the closest rank holding v
-            # The sketch returns rank ceil(p * n) - 1, less than one rank from (n - 1) * p,
-            # plus at most n / 10000 of sketch error; from 100 values on that is within 0.01 n.
-            assert abs(nearest - target) <= 0.01 * n + 1, (date, p, v)
-            if n >= 100:
-                assert abs(nearest - target) <= 0.01 * n, (date, p, v)
+            assert abs(nearest - target) <= max(0.5, 0.01 * n) + 1e-9, (date, p, v)
+
+
+def test_approx_deciles_hit_the_nearest_rank_of_months_of_any_size(spark):
+    sizes = [*range(1, 111), 399, 400, 1000, 20_000]
+    rows = spark.createDataFrame([(n,) for n in sizes], "n int").selectExpr(
+        "date_add(date'2000-01-01', n) as date", "explode(sequence(0, n - 1)) as measure")
+    start = datetime.date(2000, 1, 1)
+    got = approx_deciles(rows).collect()
+    assert len(got) == 9 * len(sizes)
+    for r in got:
+        n, level = (r.date - start).days, DECILE_LEVELS[DECILE_STATS.index(r.stat)]
+        assert abs(r.measure - (n - 1) * level) <= max(0.5, 0.01 * n) + 1e-9, (n, r.stat)
 
 
 def test_approx_distinct_presentations_within_five_percent(spark, sf001):

@@ -222,3 +222,21 @@ def test_incremental_measure_over_split_and_emptied_months(spark, scratch_dir):
     assert [r.measure for r in rows] == [10.0]
     # The reissue has no row of the measure, so the month becomes empty.
     assert arrive([(1, 2014, 1, "0212000B0AAAAAA", 3, day + datetime.timedelta(90))], statin) == []
+
+
+def test_latest_revision_job_follows_a_growing_release(spark, scratch_dir):
+    day = datetime.datetime(2014, 3, 1)
+    tables, out = (os.path.join(scratch_dir, x) for x in ("tables", "out"))
+
+    def run(*rows):
+        _release_rows(spark, rows).write.mode("overwrite").parquet(os.path.join(tables, "prescribing.parquet"))
+        got = facts_table.prescribing_latest_revision(spark, tables, out)
+        return sorted((r.practice or 0, r.total_items) for r in got.collect())
+
+    a, b = (1, 2014, 1, "a", 1, day), (1, 2014, 1, "b", 2, day)
+    undated = (None, None, None, "x", 7, day)
+    assert run(a) == [(1, 1)]
+    assert run(a, b, b, undated) == [(0, 7), (1, 1), (1, 2), (1, 2)]      # the release grew; a repeat stays
+    assert run(a, b, b, undated) == [(0, 7), (1, 1), (1, 2), (1, 2)]
+    reissue = (1, 2014, 1, "a", 5, day + datetime.timedelta(90))
+    assert run(a, b, b, undated, reissue) == [(0, 7), (1, 5)]
