@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from rxpeer.operators import register
 from rxpeer.operators.joins import bounded_broadcast
 from rxpeer.workspace import output_dir
-from rxpeer.schemas import REGISTER_COLUMNS, REGISTER_SCHEMA, RELEASE_ROW_SCHEMA
-from rxpeer.sources import csv_text, tables
+from rxpeer.schemas import REGISTER_COLUMNS, RELEASE_ROW_SCHEMA
+from rxpeer.sources import csv_text, tables, versions
 from rxpeer.sources.reports import write_table
 from rxpeer.sources.text_files import text_file_lines
 
@@ -101,20 +101,19 @@ def register_refresh_merge(spark: SparkSession, tables_dir: str,
     """Upsert the new snapshot into the register table and report each practice's change.
 
     The register table at <out>/register starts as a copy of the practices
-    table and is merged in place: the merged rows are checkpointed (which
-    cuts them loose from the files they were read from) and then replace the
-    table. Merging the same snapshot again leaves the table as it was. The
-    report compares the snapshot with the practices table given.
+    table. Each merge that changes it writes a new version and leaves the one it
+    was read from, so an interrupted run leaves the register whole. Merging the same
+    snapshot again writes nothing. The report compares the snapshot with the
+    practices table given.
     """
     out = output_dir(spark, "register_refresh_merge", out_dir, tables_dir)
     reg_path = os.path.join(out, "register")
     practices_df = tables.practices(spark, tables_dir)
     snapshot = register_snapshot(spark, tables_dir)
-    current = (spark.read.schema(REGISTER_SCHEMA).parquet(reg_path) if _exists(spark, reg_path)
-               else practices_df)
-    merged = register.refresh_merge(current, snapshot).select(*REGISTER_COLUMNS)
-    merged = merged.checkpoint(eager=True)
-    write_table(merged, reg_path)
+    current = versions.read_current(spark, reg_path)
+    merged = register.refresh_merge(practices_df if current is None else current, snapshot)
+    if current is None or not merged.where("change in ('inserted', 'updated')").isEmpty():
+        versions.write_next(merged.select(*REGISTER_COLUMNS), reg_path)
     return register.refresh_merge(practices_df, snapshot)
 
 

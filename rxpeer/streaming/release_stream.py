@@ -6,7 +6,8 @@ same lines again instead of adding copies. Every file the batch touched is
 then re-parsed from all its landed lines and its partitions of the typed and
 quarantine tables are replaced; a file's header may therefore arrive after
 its data lines. Resent files whose lines equal their original's are not
-loaded. The streaming checkpoint records which source files were consumed,
+loaded, and leave if they were loaded before the original came. So that a file's
+partition can become empty, each one also holds a marker row without a line number. The streaming checkpoint records which source files were consumed,
 so a stopped job resumes where it left off.
 """
 
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rxpeer.operators.joins import bounded_broadcast, fits_broadcast
+from rxpeer.operators.joins import bounded_broadcast
 from rxpeer.plans.ingest_jobs import _exists, _replace_partitions
 from rxpeer.schemas import LINE_SCHEMA, RELEASE_ROW_SCHEMA
 from rxpeer.sources import csv_text, text_files
@@ -47,24 +48,30 @@ class ReleaseLineLoader:
                          F.regexp_replace("file_name", "_resend\\.csv$", ".csv")).otherwise(
             F.regexp_replace("file_name", "\\.csv$", csv_text.RESEND_SUFFIX))
         affected = touched.union(touched.select(partner.alias("file_name"))).distinct()
-        # The identical copies are among the affected files, so one count bounds both.
-        small = F.broadcast if fits_broadcast(affected) else (lambda df: df)
-        lines = all_lines(spark, self.landing).join(small(affected), "file_name", "left_semi")
-        skip = small(csv_text.resent_file_check(lines).filter("identical").select("file_name"))
+        lines = landed_lines(spark, self.landing, affected)
+        skip = bounded_broadcast(csv_text.resent_file_check(lines).filter("identical").select("file_name"))
+        markers = lines.select("file_name").distinct()
         parsed = csv_text.parse_release_lines(lines.join(skip, "file_name", "left_anti"))
         parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            _replace_partitions(csv_text.good_release_rows(parsed), self.facts, ["file_name"])
-            _replace_partitions(csv_text.bad_release_lines(parsed), self.quarantine, ["file_name"])
+            for rows, path in ((csv_text.good_release_rows(parsed), self.facts),
+                               (csv_text.bad_release_lines(parsed), self.quarantine)):
+                _replace_partitions(rows.unionByName(markers, allowMissingColumns=True), path, ["file_name"])
         finally:
             parsed.unpersist()
 
 
-def all_lines(spark: SparkSession, landing: str) -> DataFrame:
-    """Every landed line once, whichever batches delivered it."""
-    return (spark.read.schema(LANDING_SCHEMA).parquet(landing)
-            .select("file_name", "line_no", "line")
-            .dropDuplicates(["file_name", "line_no"]))
+#: Up to so many files are picked by name, so that only their partitions are listed and read.
+NAMED_FILES = 1000
+
+
+def landed_lines(spark: SparkSession, landing: str, files: DataFrame) -> DataFrame:
+    """Every landed line of the files once, whichever batches delivered it."""
+    lines = spark.read.schema(LANDING_SCHEMA).parquet(landing)
+    names = [r["file_name"] for r in files.limit(NAMED_FILES + 1).collect()]
+    lines = (lines.where(F.col("file_name").isin(names)) if len(names) <= NAMED_FILES
+             else lines.join(bounded_broadcast(files), "file_name", "left_semi"))
+    return lines.select("file_name", "line_no", "line").dropDuplicates(["file_name", "line_no"])
 
 
 def loaded_rows(spark: SparkSession, out: str) -> DataFrame:
@@ -72,14 +79,17 @@ def loaded_rows(spark: SparkSession, out: str) -> DataFrame:
     facts_path = os.path.join(out, "facts")
     if not _exists(spark, facts_path):
         return spark.createDataFrame([], RELEASE_ROW_SCHEMA)
-    landing = os.path.join(out, "landing")
-    identical = bounded_broadcast(csv_text.resent_file_check(all_lines(spark, landing))
-                                  .filter("identical").select("file_name"))
-    facts = (spark.read.schema(RELEASE_ROW_SCHEMA).parquet(facts_path)
-             .join(identical, "file_name", "left_anti"))
+    facts = spark.read.schema(RELEASE_ROW_SCHEMA).parquet(facts_path).where("line_no is not null")
     return facts.select(*csv_text.RELEASE_OUTPUT_COLUMNS)
 
 
+def quarantined_lines(spark: SparkSession, out: str) -> DataFrame:
+    """Lines that could not be loaded so far, with the reason."""
+    return (spark.read.schema("line_no bigint, line string, reason string, file_name string")
+            .parquet(os.path.join(out, "quarantine")).where("line_no is not null")
+            .select("file_name", "line_no", "line", "reason"))
+
+
 class ReleaseFileLoader(ReleaseLineLoader):
     """foreachBatch handler for a text file stream: numbers each file's lines, then loads them."""
 

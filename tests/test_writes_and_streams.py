@@ -15,7 +15,7 @@ from rxpeer.operators.extract import extract
 from rxpeer.operators.revisions import latest_revision
 from rxpeer.plans import facts_table, full_runs, ingest_jobs, measure_jobs
 from rxpeer.schemas import PRESCRIBING_COLUMNS, PRESCRIBING_SCHEMA
-from rxpeer.sources import csv_text
+from rxpeer.sources import csv_text, versions
 from rxpeer.sources.reports import read_csv_report
 from rxpeer.spec import DESOGESTREL
 from rxpeer.streaming import incremental, release_stream
@@ -85,10 +85,11 @@ def test_release_ingest_loads_each_file_once(spark, sf0001, scratch_dir):
 
 def test_register_merge_is_idempotent(spark, sf001, scratch_dir):
     report = _bag(ingest_jobs.register_refresh_merge(spark, sf001, scratch_dir))
-    table = _bag(spark.read.parquet(os.path.join(scratch_dir, "register")))
+    table = _bag(versions.read_current(spark, os.path.join(scratch_dir, "register")))
     again = _bag(ingest_jobs.register_refresh_merge(spark, sf001, scratch_dir))
     assert report == again
-    assert table == _bag(spark.read.parquet(os.path.join(scratch_dir, "register")))
+    assert table == _bag(versions.read_current(spark, os.path.join(scratch_dir, "register")))
+    assert [v for v in os.listdir(os.path.join(scratch_dir, "register")) if v[0] == "v"] == ["version=1"]
     changes = {r[-1] for r in report}
     assert changes <= {"inserted", "kept", "updated", "unchanged"}
 
@@ -240,3 +241,34 @@ def test_latest_revision_job_follows_a_growing_release(spark, scratch_dir):
     assert run(a, b, b, undated) == [(0, 7), (1, 1), (1, 2), (1, 2)]
     reissue = (1, 2014, 1, "a", 5, day + datetime.timedelta(90))
     assert run(a, b, b, undated, reissue) == [(0, 7), (1, 5)]
+
+
+def test_an_interrupted_write_leaves_the_version_before(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "table")
+    assert versions.read_current(spark, path) is None
+    versions.write_next(spark.range(3), path)
+    half = os.path.join(path, "version=2")
+    spark.range(1).write.parquet(half)
+    os.remove(os.path.join(half, "_SUCCESS"))  # as if the job had died before it was done
+    assert versions.read_current(spark, path).count() == 3
+    versions.write_next(versions.read_current(spark, path).union(spark.range(2)), path)
+    assert versions.read_current(spark, path).count() == 5
+
+
+def test_release_stream_leaves_no_stale_rows(spark, scratch_dir):
+    # Made-up release files: f's header comes last, and g's resent copy before g itself.
+    header = "practice,year,month,bnf_code,total_items"
+    source, out = (os.path.join(scratch_dir, x) for x in ("source", "out"))
+
+    def arrive(*lines):
+        spark.createDataFrame(lines, "file_name string, line_no bigint, line string").coalesce(1).write.mode(
+            "append").parquet(source)
+        release_stream.start_release_stream(spark, source, out).awaitTermination()
+        return (sorted((r.file_name, r.line_no) for r in release_stream.loaded_rows(spark, out).collect()),
+                sorted((r.file_name, r.line_no) for r in release_stream.quarantined_lines(spark, out).collect()))
+
+    copy = [(1, header), (2, "7,2014,1,a,3"), (3, "7,2014,1,b")]
+    assert arrive(("f.csv", 2, "1,2014,1,x,1"), *(("g_resend.csv", n, t) for n, t in copy)) == (
+        [("g_resend.csv", 2)], [("f.csv", 2), ("g_resend.csv", 3)])
+    assert arrive(("f.csv", 1, header), *(("g.csv", n, t) for n, t in copy)) == (
+        [("f.csv", 2), ("g.csv", 2)], [("g.csv", 3)])
