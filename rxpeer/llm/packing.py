@@ -19,12 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxpeer.llm.ranks import ranked
-from rxpeer.llm.tokens import text_slices
+from rxpeer.llm.tokens import BYTES, gram, prefix_sums, ranges, text_slices, word_ranges
 from rxpeer.workspace import reused
 
 SLICE_BYTES = 1 << 21
 #: Words whose ids a Python worker remembers before it starts afresh.
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 1_000_000
 #: A word of its own that sets words apart when many are encoded at once.
 _APART = "\x02"
 
@@ -46,31 +46,59 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.known: dict[bytes, bytes] = {}
         apart = self._ids(_APART)
         if len(apart) != 1 or self._ids(f"a {_APART}\n{_APART} b").tolist() != [
                 *self._ids("a"), *apart, *apart, *self._ids("b")]:
             raise ValueError("the tokenizer must split at white space and drop it")
         self.apart = apart[0]
+        self._forget()
+
+    def _forget(self) -> None:
+        # Each known word has a number; its ids are ids[starts[number]:starts[number + 1]].
+        self.numbers: dict[int, int] = {}
+        self.ids, self.starts = np.zeros(0, "<u4"), np.zeros(1, np.int64)
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
-    def learn(self, words: list[bytes]) -> dict[bytes, bytes]:
-        """The little-endian unsigned 32-bit ids of at least these words."""
-        if len(self.known) > KNOWN_WORDS:
-            self.known = {}
-        new = list(set(words) - self.known.keys())
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            ids = self._ids(f" {_APART} ".join(w.decode(errors="replace") for w in part))
+    def _encoded(self, words: list[str]) -> list[np.ndarray]:
+        found = []
+        for at in range(0, len(words), 10_000):
+            part = words[at:at + 10_000]
+            ids = self._ids(f" {_APART} ".join(part))
             ends = np.flatnonzero(ids == self.apart)
-            raw, ends = ids.tobytes(), [-1, *ends.tolist(), len(ids)]
-            if len(ends) == len(part) + 1:
-                self.known.update((w, raw[4 * a + 4:4 * b]) for w, a, b in zip(part, ends, ends[1:]))
+            if len(ends) == len(part) - 1:
+                bounds = [-1, *ends.tolist(), len(ids)]
+                found += [ids[a + 1:b] for a, b in zip(bounds, bounds[1:])]
             else:  # a word holds the separator
-                self.known.update((w, self._ids(w.decode(errors="replace")).tobytes()) for w in part)
-        return self.known
+                found += map(self._ids, part)
+        return found
+
+    def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(ids, first): the token ids of all words of several texts, and where each text's own begin.
+
+        Words are looked up by a 64-bit hash, so only words new to this worker are encoded.
+        """
+        if len(self.numbers) > KNOWN_WORDS:
+            self._forget()
+        starts, ends, first_word = word_ranges(data, bounds)
+        if not len(starts):
+            return self.ids[:0], first_word
+        hashes, first, own = np.unique(gram(prefix_sums(BYTES[data]), starts, ends), return_index=True,
+                                       return_inverse=True)
+        number = np.array([self.numbers.get(h, -1) for h in hashes.tolist()])
+        new = np.flatnonzero(number < 0)
+        if len(new):
+            raw = data.tobytes()
+            ids = self._encoded([raw[a:b].decode(errors="replace") for a, b in zip(
+                starts[first[new]].tolist(), ends[first[new]].tolist())])
+            number[new] = len(self.numbers) + np.arange(len(new))
+            self.numbers.update(zip(hashes[new].tolist(), number[new].tolist()))
+            self.ids = np.concatenate((self.ids, *ids))
+            self.starts = np.append(self.starts, self.starts[-1] + np.cumsum([len(i) for i in ids]))
+        begin, count = self.starts[number], self.starts[number + 1] - self.starts[number]
+        return (self.ids[ranges(begin[own], count[own])],
+                np.concatenate(([0], np.cumsum(count[own])))[first_word])
 
 
 PIECES = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
@@ -82,23 +110,22 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, length: int, end_id: int,
     """Documents as pieces of at most `length` token ids, each document closed by `end_id`."""
     with open(tokenizer_path, encoding="utf-8") as file:
         vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
-    end = int(end_id).to_bytes(4, "little")
 
     def cut(parts):
         encoder = WordEncoder.of(vocabulary.value)
         for part in parts:
             ids = part["doc_id"].to_pylist()
             for at, bounds, data in text_slices(part["text"], SLICE_BYTES):
-                raw, bounds = data.tobytes(), bounds.tolist()
-                texts = [raw[a:b].split() for a, b in zip(bounds, bounds[1:])]
-                known = encoder.learn([w for words in texts for w in words])
+                tokens, first = encoder.encode(data, bounds)
+                # Every document ends with an id of its own.
+                raw = np.insert(tokens, first[1:], np.uint32(end_id)).tobytes()
+                first = (4 * (first + np.arange(len(first)))).tolist()
                 rows = []
-                for i, words in enumerate(texts):
-                    tokens = b"".join(map(known.__getitem__, words)) + end
-                    for a in range(0, len(tokens), 4 * length):
-                        piece = tokens[a:a + 4 * length]
-                        rows.append((ids[at + i], a // 4, len(piece) // 4, zlib.crc32(piece),
-                                     len(tokens) // 4, piece if keep_ids else None))
+                for i, (begin, stop) in enumerate(zip(first, first[1:])):
+                    for a in range(begin, stop, 4 * length):
+                        piece = raw[a:min(a + 4 * length, stop)]
+                        rows.append((ids[at + i], (a - begin) // 4, len(piece) // 4, zlib.crc32(piece),
+                                     (stop - begin) // 4, piece if keep_ids else None))
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(
                     zip(*rows), [pa.int64()] * 5 + [pa.binary()])],
                     ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"])
