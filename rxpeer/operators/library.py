@@ -10,7 +10,7 @@ on bnf_code, with no non-equi join over fact-sized data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxpeer.functions.aggregates import strict_sum_where
@@ -123,3 +123,38 @@ def brand_codes(facts: DataFrame, measure_prefixes: DataFrame) -> DataFrame:
     brands = measure_prefixes.filter((F.col("role") == "numerator") & (F.substring("prefix", 10, 1) == "B"))
     return match_codes(facts, brands.select(F.col("measure").alias("measure_name"), "prefix").distinct()).select(
         "measure_name", "bnf_code").distinct()
+
+
+def measure_vintages(facts: DataFrame, measure_prefixes: DataFrame) -> DataFrame:
+    """Every measure of every month as it stood after each release and reissue of that month.
+
+    After a release, each practice counts with its latest rows published until then. A practice's
+    rows thus count from their own publication to its next one, so each set of rows is added at
+    one time and taken away at another, and running totals give all vintages at once.
+    """
+    rows = dated(facts)
+    roles = bounded_broadcast(reused(code_roles(rows, measure_prefixes)))
+    key = ["practice", "date"]
+    later = Window.partitionBy(*key).orderBy("published_at")
+    releases = reused(rows.select(*key, "published_at").distinct().withColumn(
+        "replaced_at", F.lead("published_at").over(later)))
+    items = F.coalesce("total_items", F.lit(0))
+    sums = rows.join(roles, "bnf_code").groupBy("measure_name", *key, "published_at").agg(
+        F.sum(F.when(F.col("is_numerator"), items).otherwise(0)).alias("num"),
+        F.sum(F.when(F.col("is_denominator"), items).otherwise(0)).alias("den"),
+        F.count(F.lit(1)).alias("n")).join(releases, [*key, "published_at"])
+    figures = ("num", "den", "n")
+    changes = sums.select("measure_name", "date", F.inline(F.array(
+        F.struct(F.col("published_at").alias("at"), *figures),
+        F.struct(F.col("replaced_at").alias("at"), *((-F.col(c)).alias(c) for c in figures))))).where(
+        "at is not null").groupBy("measure_name", "date", "at").agg(*(F.sum(c).alias(c) for c in figures))
+    # From here on, rows are measures x releases of a month.
+    changes = reused(changes)
+    grid = changes.select("measure_name", "date").distinct().join(
+        releases.select("date", F.col("published_at").alias("at")).distinct(), "date")
+    so_far = Window.partitionBy("measure_name", "date").orderBy("at")
+    totals = grid.join(changes, ["measure_name", "date", "at"], "left").select(
+        "measure_name", "date", F.col("at").alias("published_at"),
+        *(F.sum(F.coalesce(c, F.lit(0))).over(so_far).alias(c) for c in figures)).where("n > 0")
+    return totals.select("measure_name", "date", "published_at", F.col("num").alias("numerator_items"),
+                         F.col("den").alias("denominator_items"), percent_share("num", "den").alias("measure"))
