@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from rxpeer.functions.aggregates import lenient_sum, strict_sum
 from rxpeer.functions.arithmetic import percent_share
-from rxpeer.functions.dates import month_date
 from rxpeer.operators.extract import dated
 from rxpeer.schemas import MEASURE_COMPONENTS
+from rxpeer.workspace import reused
 
 
 def total(c: str):
@@ -118,12 +118,12 @@ def practice_annual(registered: DataFrame) -> DataFrame:
 def chapter_spend_by_month(facts: DataFrame) -> DataFrame:
     """Cost and items per (bnf_chapter, date) with each chapter's share of the month's cost.
 
-    The month total comes from a second, tiny aggregate over the chapter rows
-    joined back on date, not from a window over all chapters of a month.
+    The month total comes from a second, tiny aggregate over the checkpointed chapter
+    rows joined back on date, so the facts are read once.
     """
-    per_chapter = dated(facts).groupBy("bnf_chapter", "date").agg(
+    per_chapter = reused(dated(facts).groupBy("bnf_chapter", "date").agg(
         lenient_sum("total_items").alias("total_items"),
-        lenient_sum("actual_cost").alias("actual_cost"))
+        lenient_sum("actual_cost").alias("actual_cost")))
     month_total = per_chapter.groupBy("date").agg(F.sum("actual_cost").alias("month_cost"))
     joined = per_chapter.join(month_total, "date")
     return joined.select(
@@ -150,8 +150,3 @@ def spend_rollup_region_chapter(facts: DataFrame, practices_df: DataFrame) -> Da
              .when(F.col("gid") == 3, 2).otherwise(3))
     return rolled.select("LCG", "bnf_chapter", "year", level.cast("int").alias("level"),
                          F.col("actual_cost").cast("decimal(28,2)").alias("actual_cost"))
-
-
-def month_of(df: DataFrame) -> DataFrame:
-    """Add `date` from year and month (helper for raw fact inputs)."""
-    return df.withColumn("date", month_date())

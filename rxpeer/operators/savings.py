@@ -17,18 +17,18 @@ def potential_savings(extract_df: DataFrame, brand_prefix: str, generic_prefix:
     """Per practice-month with brand rows: brand spend less its cost at the month's generic unit price.
 
     generic_price is the month's total generic cost over total generic
-    quantity across all practices. Both sides come from one pass: practice-
-    month conditional sums, then a small per-month roll-up joined back.
+    quantity across all practices. Both sides come from one checkpointed table of
+    practice-month sums, so the facts are read once.
     """
     rows = extract_df.filter(F.col("total_quantity").isNotNull() & F.col("actual_cost").isNotNull())
     brand = starts_with_any("bnf_code", [brand_prefix])
     generic = starts_with_any("bnf_code", [generic_prefix])
-    per_pm = rows.groupBy("practice", "date").agg(
+    per_pm = reused(rows.groupBy("practice", "date").agg(
         F.count_if(brand).alias("brand_rows"),
         F.sum(F.when(brand, F.col("total_quantity"))).alias("brand_quantity"),
         F.sum(F.when(brand, F.col("actual_cost"))).alias("brand_cost"),
         F.sum(F.when(generic, F.col("total_quantity"))).alias("g_qty"),
-        F.sum(F.when(generic, F.col("actual_cost"))).alias("g_cost"))
+        F.sum(F.when(generic, F.col("actual_cost"))).alias("g_cost")))
     per_month = per_pm.groupBy("date").agg(
         F.sum("g_qty").alias("g_qty"), F.sum("g_cost").alias("g_cost"))
     price = per_month.select("date", exact_ratio("g_cost", "g_qty", 2, 3).alias("generic_price"))
@@ -82,13 +82,12 @@ def generic_equivalent_savings(extract_df: DataFrame, high_cost_prefixes) -> Dat
     places) so that sums are exact and only the final 2-place rounding, half
     to even, rounds. Spend on presentations whose equivalent has no price that
     month (no rows or zero quantity) is unpriced_spend and is left out of the
-    saving. Both branches read one (practice, date, code) aggregate, whose
-    shuffle Spark reuses.
+    saving. Both branches read one checkpointed (practice, date, code) table.
     """
     rows = extract_df.filter(F.col("bnf_code").isNotNull() & F.col("total_quantity").isNotNull()
                              & F.col("actual_cost").isNotNull())
-    per_code = rows.groupBy("practice", "date", "bnf_code").agg(
-        F.sum("total_quantity").alias("quantity"), F.sum("actual_cost").alias("cost"))
+    per_code = reused(rows.groupBy("practice", "date", "bnf_code").agg(
+        F.sum("total_quantity").alias("quantity"), F.sum("actual_cost").alias("cost")))
     prices = (per_code.groupBy("date", "bnf_code")
               .agg(F.sum("quantity").alias("g_qty"), F.sum("cost").alias("g_cost"))
               .filter(F.col("g_qty") != 0)

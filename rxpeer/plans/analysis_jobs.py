@@ -192,7 +192,7 @@ def practice_similarity_clusters(spark: SparkSession, tables_dir: str) -> DataFr
 # ---------------------------------------------------------------- standing against peers
 
 def practice_percentile_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return benchmarks.percentile_rank(spec_registered_measure(spark, tables_dir, DESOGESTREL))
+    return benchmarks.percentile_rank(reused(spec_registered_measure(spark, tables_dir, DESOGESTREL)))
 
 
 def practice_decile_band(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -224,8 +224,8 @@ def statin_measure_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def measure_library_percentile_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each registered practice's monthly percentile rank on every measure of the prefix table."""
-    registered = library.registered_library(
-        measure_library_practice_measure(spark, tables_dir), _register(spark, tables_dir))
+    registered = reused(library.registered_library(
+        measure_library_practice_measure(spark, tables_dir), _register(spark, tables_dir)))
     return benchmarks.percentile_rank(registered, keys=("measure_name",))
 
 

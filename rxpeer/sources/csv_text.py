@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from rxpeer.operators.joins import bounded_broadcast
 from rxpeer.schemas import REGISTER_COLUMNS, RELEASE_FIELD_TYPES
+from rxpeer.workspace import reused
 
 # A comma followed by an even number of double quotes up to the end of the
 # line lies outside any quoted field.
@@ -111,18 +112,24 @@ def parse_release_lines(lines: DataFrame) -> DataFrame:
     unquoting logic of every field would compile into a method too large for
     the JVM to optimise.
     """
-    rows = _classified(lines).filter(~F.col("is_header") & ~F.col("is_blank"))
-    rows = rows.join(bounded_broadcast(_header_positions(lines)), "file_name", "left")
+    data = _classified(lines).filter(~F.col("is_header") & ~F.col("is_blank"))
+    return _parsed(data, reused(_header_positions(lines))).drop("is_header", "is_blank")
+
+
+def _parsed(rows: DataFrame, headers: DataFrame) -> DataFrame:
+    """Classified lines with their typed fields, by the header positions of their files."""
+    rows = rows.join(bounded_broadcast(headers), "file_name", "left")
+    kept = ("file_name", "line_no", "text", "is_header", "is_blank")
     names = list(RELEASE_FIELD_TYPES)
     fields = split_fields(F.col("text"))
     staged = rows.select(
-        "file_name", "line_no", "text",
+        *kept,
         F.when(F.col("header").isNotNull(), F.size("header")).alias("header_size"),
         *[f"pos_{n}" for n in names], F.size(fields).alias("field_count"),
         F.transform(fields, lambda f: field_value(f, na_is_null=True)).alias("values"))
     texts = {n: F.when(F.col(f"pos_{n}") > 0, F.try_element_at(F.col("values"), F.col(f"pos_{n}")))
              for n in names}
-    staged = staged.select("file_name", "line_no", "text", "header_size", "field_count",
+    staged = staged.select(*kept, "header_size", "field_count",
                            *[t.alias(f"txt_{n}") for n, t in texts.items()])
     staged = staged.select(*staged.columns, *[_cast(n).alias(n) for n in names])
     # concat_ws skips nulls, so this lists the fields that failed to parse.
@@ -134,7 +141,7 @@ def parse_release_lines(lines: DataFrame) -> DataFrame:
               .when(~count_ok, F.concat(F.lit("field count "), F.col("field_count").cast("string"),
                                         F.lit(" != "), F.col("header_size").cast("string")))
               .when(bad_numbers != "", F.concat(F.lit("not a number: "), bad_numbers)))
-    return _settled(staged.select("file_name", "line_no", "text", *names, reason.alias("reason")))
+    return _settled(staged.select(*kept, *names, reason.alias("reason")))
 
 
 def _cast(name: str) -> Column:
@@ -168,23 +175,22 @@ def bad_release_lines(parsed: DataFrame) -> DataFrame:
 
 
 def release_file_validation(lines: DataFrame) -> DataFrame:
-    """Per file: data, blank, bad and good line counts and whether the header is usable."""
-    classified = _classified(lines)
-    counts = classified.groupBy("file_name").agg(
-        F.count_if(~F.col("is_header") & ~F.col("is_blank")).alias("data_lines"),
-        F.count_if(F.col("is_blank")).alias("blank_lines"))
-    parsed = parse_release_lines(lines)
-    bad = parsed.groupBy("file_name").agg(F.count_if(~F.col("is_good")).alias("bad_lines"))
-    headers = release_headers(lines).select(
-        "file_name",
-        F.forall(F.array(*[F.lit(c) for c in REQUIRED_RELEASE_COLUMNS]),
-                 lambda c: F.array_contains(F.col("header"), c)).alias("header_ok"))
-    out = counts.join(bad, "file_name", "left").join(headers, "file_name", "left")
-    bad_lines = F.coalesce(F.col("bad_lines"), F.lit(0)).cast("bigint")
-    return out.select(
-        "file_name", "data_lines", "blank_lines", bad_lines.alias("bad_lines"),
-        (F.col("data_lines") - bad_lines).alias("good_lines"),
-        F.coalesce(F.col("header_ok"), F.lit(False)).alias("header_ok"))
+    """Per file: data, blank, bad and good line counts and whether the header is usable.
+
+    One pass over the lines, after one over the headers, counts everything.
+    """
+    headers = reused(_header_positions(lines))
+    is_data = ~F.col("is_header") & ~F.col("is_blank")
+    counts = _parsed(_classified(lines), headers).groupBy("file_name").agg(
+        F.count_if(is_data).alias("data_lines"),
+        F.count_if(F.col("is_blank")).alias("blank_lines"),
+        F.count_if(is_data & ~F.col("is_good")).alias("bad_lines"),
+        F.count_if(is_data & F.col("is_good")).alias("good_lines"))
+    usable = headers.select("file_name", F.forall(
+        F.array(*[F.lit(c) for c in REQUIRED_RELEASE_COLUMNS]),
+        lambda c: F.array_contains(F.col("header"), c)).alias("header_ok"))
+    return counts.join(usable, "file_name", "left").withColumn(
+        "header_ok", F.coalesce(F.col("header_ok"), F.lit(False)))
 
 
 def parse_register_lines(lines: DataFrame) -> DataFrame:
