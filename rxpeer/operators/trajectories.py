@@ -81,12 +81,17 @@ def month_gaps(registered: DataFrame) -> DataFrame:
 
 
 def cross_measure_correlation(first: DataFrame, second: DataFrame, min_pairs: int = 3) -> DataFrame:
-    """Pearson correlation per practice of two measures over the months both are known."""
+    """Pearson correlation per practice of two measures over the months both are known.
+
+    It is null where a measure never varies. There the sum of squares is 0, which
+    `corr` would divide by and fail.
+    """
     a = first.filter(F.col("measure").isNotNull()).select("practice", "date", F.col("measure").alias("x"))
     b = second.filter(F.col("measure").isNotNull()).select("practice", "date", F.col("measure").alias("y"))
     pairs = a.join(b, ["practice", "date"])
     per = pairs.groupBy("practice").agg(
-        F.count(F.lit(1)).alias("pairs"), F.corr("x", "y").alias("r"),
+        F.count(F.lit(1)).alias("pairs"),
+        F.try_divide(F.regr_sxy("y", "x"), F.sqrt(F.regr_sxx("y", "x") * F.regr_syy("y", "x"))).alias("r"),
         ((F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))).alias("both_vary"))
     return per.filter(F.col("pairs") >= min_pairs).select(
         "practice", "pairs", F.when(F.col("both_vary"), F.col("r")).alias("correlation"))

@@ -17,6 +17,7 @@ from rxpeer.functions.dates import month_after, month_date, month_on_or_after
 from rxpeer.functions.predicates import starts_with_any
 from rxpeer.operators import benchmarks, rollups
 from rxpeer.operators.measures import practice_measure, with_register
+from rxpeer.operators.trajectories import cross_measure_correlation
 from rxpeer.schemas import REGISTER_SCHEMA
 from rxpeer.spec import DESOGESTREL, STATIN, STATIN_DOCUMENTED
 
@@ -151,3 +152,14 @@ def test_month_cutoffs(spark):
     assert after == [(2013, 6), (2013, 7), (2014, 1)]
     since = [tuple(r) for r in df.filter(month_on_or_after(D(2013, 7, 1))).collect()]
     assert since == [(2013, 7), (2014, 1)]
+
+
+def test_correlation_is_null_where_a_measure_never_varies(spark):
+    def measure(values):
+        rows = [(p, D(2014, m, 1), v) for p, vs in values.items() for m, v in enumerate(vs, 1)]
+        return spark.createDataFrame(rows, "practice bigint, date date, measure double")
+
+    first = measure({1: [1.0, 2.0, 3.0, 4.0], 2: [1.0, 2.0, 3.0, None], 3: [5.0, 6.0]})
+    second = measure({1: [0.0, 0.0, 0.0, 0.0], 2: [6.0, 4.0, 2.0, 9.0], 3: [1.0, 2.0]})
+    got = {r.practice: (r.pairs, r.correlation) for r in cross_measure_correlation(first, second).collect()}
+    assert got == {1: (4, None), 2: (3, pytest.approx(-1.0))}
