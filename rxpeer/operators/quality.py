@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from rxpeer.functions.aggregates import lenient_sum, strict_sum
 from rxpeer.functions.dates import month_date
 from rxpeer.operators.extract import dated
+from rxpeer.operators.joins import fits_broadcast
 from rxpeer.schemas import PRESCRIBING_COLUMNS, REGISTER_COLUMNS
+from rxpeer.workspace import reused
 
 TEXT_COLUMNS = ("bnf_code", "bnf_name", "vmp_nm", "amp_nm")
 AMOUNT_COLUMNS = ("total_items", "total_quantity", "actual_cost")
@@ -48,12 +50,18 @@ def code_hierarchy_mismatch(facts: DataFrame) -> DataFrame:
     return facts.filter(cond).select(*PRESCRIBING_COLUMNS)
 
 
-def exact_duplicate_rows(facts: DataFrame) -> DataFrame:
+def exact_duplicate_rows(facts: DataFrame, max_hashes: int = 4_000_000) -> DataFrame:
     """Distinct fact rows that occur more than once, with their number of copies.
 
-    Grouping on all columns is a hash aggregate with partial counts per task,
-    so a value repeated many times is combined before the shuffle.
+    Few rows repeat, so hashes are counted first and only rows whose hash repeats
+    are shuffled whole and compared on all columns. With more than `max_hashes`
+    repeated hashes, too many to broadcast, all rows are.
     """
+    row_hash = F.xxhash64(*PRESCRIBING_COLUMNS)
+    repeated = reused(facts.groupBy(row_hash.alias("row_hash")).agg(F.count(F.lit(1)).alias("copies"))
+                      .filter(F.col("copies") > 1).select("row_hash"))
+    if fits_broadcast(repeated, max_hashes):
+        facts = facts.withColumn("row_hash", row_hash).join(F.broadcast(repeated), "row_hash", "left_semi")
     counts = facts.groupBy(*PRESCRIBING_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     return counts.filter(F.col("copies") > 1)
 

@@ -17,8 +17,9 @@ from rxpeer.functions.dates import month_after, month_date, month_on_or_after
 from rxpeer.functions.predicates import starts_with_any
 from rxpeer.operators import benchmarks, rollups
 from rxpeer.operators.measures import practice_measure, with_register
+from rxpeer.operators.quality import exact_duplicate_rows
 from rxpeer.operators.trajectories import cross_measure_correlation
-from rxpeer.schemas import REGISTER_SCHEMA
+from rxpeer.schemas import PRESCRIBING_SCHEMA, REGISTER_SCHEMA
 from rxpeer.spec import DESOGESTREL, STATIN, STATIN_DOCUMENTED
 
 D = datetime.date
@@ -163,3 +164,18 @@ def test_correlation_is_null_where_a_measure_never_varies(spark):
     second = measure({1: [0.0, 0.0, 0.0, 0.0], 2: [6.0, 4.0, 2.0, 9.0], 3: [1.0, 2.0]})
     got = {r.practice: (r.pairs, r.correlation) for r in cross_measure_correlation(first, second).collect()}
     assert got == {1: (4, None), 2: (3, pytest.approx(-1.0))}
+
+
+@pytest.mark.parametrize("max_hashes", [0, 100])
+def test_duplicate_rows_are_shuffled_only_where_hashes_repeat(spark, max_hashes):
+    def fact(practice, name):
+        return (practice, 2014, 1, None, name, "a", None, 1, 2, 3, 4, 5, Decimal(6), Decimal(7),
+                datetime.datetime(2014, 3, 1))
+
+    rows = [fact(1, "x"), fact(1, "x"), fact(1, "X"), fact(None, None), fact(None, None), fact(None, None),
+            *(fact(i, "single") for i in range(2, 50))]
+    facts = spark.createDataFrame(rows, PRESCRIBING_SCHEMA)
+    found = exact_duplicate_rows(facts, max_hashes)
+    assert {(r.practice, r.bnf_name, r.copies) for r in found.collect()} == {(1, "x", 2), (None, None, 3)}
+    # The rows that occur once are left out before the rows are grouped.
+    assert ("LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()) == (max_hashes > 0)
