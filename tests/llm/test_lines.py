@@ -5,7 +5,8 @@ from __future__ import annotations
 import random
 import re
 
-from rxpeer.llm.lines import without_repeated_lines
+from rxpeer.llm import lines as line_module
+from rxpeer.llm.lines import candidates, without_repeated_lines
 from tests.llm.texts import WORDS
 
 
@@ -79,5 +80,16 @@ def test_similar_lines_of_normal_length_are_found(spark):
     assert len(gone) >= 0.95 * len(similar)
 
 
+def test_all_lines_of_a_crowded_cell_are_compared(spark, monkeypatch):
+    monkeypatch.setattr(line_module, "BLOCK_LINES", 7)
+    # Lines 0 to 39 share cell 1 and occur twice; line 40 shares a cell with line 5 only, line 41 is too long.
+    cells = {**{i: [1, 100 + i] for i in range(40)}, 40: [105], 41: [1]}
+    rows = [(i, c, 80 if i == 41 else 60, 0, 0, 0) for i, c in cells.items()] * 2
+    lines = spark.createDataFrame(rows, "line long, cells array<long>, size int, " + ", ".join(
+        f"`{letters}` long" for letters in line_module.COUNTED))
+    pairs = [(r.a, r.b) for r in candidates(lines, 0.9).collect()]
+    assert sorted(pairs) == sorted([(a, b) for a in range(40) for b in range(a)] + [(40, 5)])
+
+
 def test_empty_table(no_documents):
     assert without_repeated_lines(no_documents).count() == 0
