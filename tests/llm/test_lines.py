@@ -80,6 +80,22 @@ def test_similar_lines_of_normal_length_are_found(spark):
     assert len(gone) >= 0.95 * len(similar)
 
 
+def test_similar_long_lines_are_found(spark):
+    # Made-up lines, and copies of them in which up to a tenth of the characters are drawn anew.
+    rng = random.Random(8)
+    rows = []
+    for i in range(300):
+        line = " ".join("".join(rng.choice("abcdefghilmnoprstu") for _ in range(rng.randrange(2, 9)))
+                        for _ in range(rng.randrange(30, 120)))
+        copy = list(line)
+        for at in rng.sample(range(len(copy)), rng.randrange(1, len(copy) // 10 + 1)):
+            copy[at] = rng.choice("aeiou")
+        rows += [(i, line), (1000 + i, "".join(copy))]
+    gone = {r.doc_id for r in without_repeated_lines(
+        spark.createDataFrame(rows, "doc_id long, text string")).where("n_removed > 0").collect()}
+    assert min(gone) >= 1000 and len(gone) >= 0.95 * 300
+
+
 def test_all_lines_of_a_crowded_cell_are_compared(spark, monkeypatch):
     monkeypatch.setattr(line_module, "BLOCK_LINES", 7)
     # Lines 0 to 39 share cell 1 and occur twice; line 40 shares a cell with line 5 only, line 41 is too long.
