@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 from rxpeer.llm import lines as line_module
 from rxpeer.llm.lines import candidates, without_repeated_lines
@@ -109,3 +110,20 @@ def test_all_lines_of_a_crowded_cell_are_compared(spark, monkeypatch):
 
 def test_empty_table(no_documents):
     assert without_repeated_lines(no_documents).count() == 0
+
+
+def test_steps_leave_no_shuffle_files(spark):
+    def shuffle_files():
+        manager = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return {f.name() for f in map(manager.getAllBlocks().apply, range(manager.getAllBlocks().size()))
+                if f.name().startswith("shuffle_")}
+
+    docs = spark.createDataFrame([(i, f"the same line in all texts\nand number {i} of its own") for i in range(50)],
+                                 "doc_id long, text string")
+    before = shuffle_files()
+    gone = line_module.repeated_line_numbers(docs)
+    end = time.monotonic() + 10  # files are deleted in the background
+    while (left := shuffle_files() - before) and time.monotonic() < end:
+        time.sleep(0.1)
+    assert not left
+    assert gone.count() == 49
