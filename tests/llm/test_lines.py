@@ -112,6 +112,33 @@ def test_empty_table(no_documents):
     assert without_repeated_lines(no_documents).count() == 0
 
 
+def test_lines_linked_already_make_no_pairs(spark):
+    # Line 9 shares cell 1 with the linked lines 0 to 7; cell 2 holds linked lines only.
+    rows = [(i, [1, 2] if i < 8 else [1], 60, 0, 0, 0) for i in (*range(8), 9)]
+    lines = spark.createDataFrame(rows, "line long, cells array<long>, size int, " + ", ".join(
+        f"`{letters}` long" for letters in line_module.COUNTED))
+    groups = spark.createDataFrame([(i, 0) for i in range(8)], "node long, component long")
+    assert sorted(map(tuple, candidates(lines, 0.9, groups).collect())) == [(9, b) for b in range(8)]
+    first = sorted(map(tuple, line_module.first_candidates(lines, 0.9).collect()))
+    assert first == [(a, 0) for a in (*range(1, 8), 9)]
+
+
+def test_edit_similarity_is_exact(spark):
+    rng = random.Random(5)
+    rows = []
+    for _ in range(400):
+        a = "".join(rng.choice("abcdé ") for _ in range(rng.randrange(1, 120)))
+        b = list(a)
+        for _ in range(rng.randrange(0, len(a) // 5 + 2)):
+            at = rng.randrange(len(b) + 1)
+            b[at:at + rng.randrange(2)] = rng.choice(("", "x", "é"))
+        rows.append((a, "".join(b)))
+    got = spark.createDataFrame(rows, "a string, b string").select(
+        "a", "b", line_module.edit_similar("a", "b", 0.9).alias("near")).collect()
+    near = [10 * distance(r.a, r.b) <= max(len(r.a), len(r.b)) for r in got]
+    assert [r.near for r in got] == near and 50 < sum(near) < 350
+
+
 def test_steps_leave_no_shuffle_files(spark):
     def shuffle_files():
         manager = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
