@@ -154,3 +154,12 @@ def test_steps_leave_no_shuffle_files(spark):
         time.sleep(0.1)
     assert not left
     assert gone.count() == 49
+
+
+def test_pairs_are_verified_in_steps(spark, monkeypatch):
+    monkeypatch.setattr(line_module, "STEP_PAIRS", 1)
+    # Made-up texts of one line, each with one letter changed.
+    line = "several words that all of these texts have in common with each other"
+    docs = spark.createDataFrame([(i, line[:i] + "x" + line[i + 1:]) for i in range(40)], "doc_id long, text string")
+    gone = line_module.repeated_line_numbers(docs)
+    assert sorted(r.doc_id for r in gone.collect()) == list(range(1, 40))
