@@ -10,6 +10,7 @@ from rxpeer.operators.joins import bounded_broadcast
 from rxpeer.schemas import PRESCRIBING_COLUMNS
 
 PRACTICE_MONTH = ("practice", "year", "month")
+RELEASE = (*PRACTICE_MONTH, "published_at")
 
 
 def latest_release_keys(facts: DataFrame) -> DataFrame:
@@ -17,14 +18,18 @@ def latest_release_keys(facts: DataFrame) -> DataFrame:
     return facts.groupBy(*PRACTICE_MONTH).agg(F.max("published_at").alias("latest_published_at"))
 
 
-def latest_revision(facts: DataFrame, columns=PRESCRIBING_COLUMNS) -> DataFrame:
+def latest_revision(facts: DataFrame, columns=PRESCRIBING_COLUMNS,
+                    releases: DataFrame | None = None) -> DataFrame:
     """Keep each practice-month's rows from its latest release only, unchanged and with repeats.
 
     Only practice-months published more than once have rows to drop. They are
     few, so they are broadcast (after counting them) and the fact rows stay
     where they are; beyond the bound, a shuffle join does the same.
+
+    releases, if given, names every release in facts (the columns of RELEASE), so
+    that the facts are not read just to find those published more than once.
     """
-    reissued = facts.groupBy(*PRACTICE_MONTH).agg(
+    reissued = (facts if releases is None else releases).groupBy(*PRACTICE_MONTH).agg(
         F.max("published_at").alias("latest_published_at"),
         F.min("published_at").alias("first_published_at")).where(
         "first_published_at < latest_published_at").drop("first_published_at")

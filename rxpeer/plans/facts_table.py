@@ -25,9 +25,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 from rxpeer.functions.dates import valid_month
 from rxpeer.operators.extract import with_month_date
 from rxpeer.operators.joins import bounded_broadcast
-from rxpeer.operators.revisions import PRACTICE_MONTH, latest_revision
+from rxpeer.operators.revisions import RELEASE, latest_revision
 from rxpeer.plans.ingest_jobs import _exists, _replace_partitions
-from rxpeer.workspace import output_dir
+from rxpeer.workspace import output_dir, reused
 from rxpeer.schemas import PRESCRIBING_COLUMNS, PRESCRIBING_SCHEMA
 from rxpeer.sources import tables
 from rxpeer.sources.reports import write_table
@@ -44,22 +44,36 @@ def _fingerprint(columns) -> list:
             F.sum(row.cast("decimal(38,0)")).alias("summed")]
 
 
-def _delivered(incoming: DataFrame) -> DataFrame:
-    """Adds each row's delivery: a fingerprint of its whole file.
+def _delivery_keys(incoming: DataFrame) -> list[str]:
+    return ["source_file"] if "source_file" in incoming.columns else [*RELEASE]
+
+
+def _deliveries(incoming: DataFrame) -> DataFrame:
+    """The deliveries that the input consists of: a fingerprint of each whole file.
 
     Files that differ are deliveries of their own, also where they hold equal rows of a release.
     Without source_file, what the input holds of a practice-month's release stands for the file.
     """
-    named = "source_file" in incoming.columns
-    keys = ["source_file"] if named else [*PRACTICE_MONTH, "published_at"]
+    keys = _delivery_keys(incoming)
     pieces = incoming.groupBy(*keys).agg(*_fingerprint(PRESCRIBING_COLUMNS)).select(
         *keys, F.concat_ws(":", "rows", "mixed", "summed").alias("delivery"))
-    if named:  # the same file under several names counts once
+    if keys == ["source_file"]:  # the same file under several names counts once
         pieces = pieces.groupBy("delivery").agg(F.min("source_file").alias("source_file"))
-    pieces = bounded_broadcast(pieces.select(*(F.col(c).alias(f"_{c}") for c in keys), "delivery"))
+    return reused(pieces)
+
+
+def _delivered(incoming: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Adds each row's delivery."""
+    keys = _delivery_keys(incoming)
+    pieces = bounded_broadcast(deliveries.select(*(F.col(c).alias(f"_{c}") for c in keys), "delivery"))
     return incoming.join(pieces, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in keys]).select(*STORED_COLUMNS)
 
 
+def releases_in(rows: DataFrame) -> DataFrame:
+    """The practice-months' releases that rows belong to, kept for several uses."""
+    return reused(rows.select(*RELEASE).distinct())
+
+
 def in_months(months: list) -> Column:
     """Condition on the partition columns for a list of (year, month), nulls included."""
     return reduce(Column.__or__, (
@@ -67,7 +81,8 @@ def in_months(months: list) -> Column:
         for r in months), F.lit(False))
 
 
-def merge_releases(spark: SparkSession, facts_path: str, incoming: DataFrame) -> DataFrame:
+def merge_releases(spark: SparkSession, facts_path: str, incoming: DataFrame,
+                   releases: DataFrame | None = None) -> DataFrame:
     """Merge new release rows into the facts table, replacing the practice-months they revise.
 
     Rows may carry their source_file, and each file is one delivery; without it, what
@@ -76,17 +91,23 @@ def merge_releases(spark: SparkSession, facts_path: str, incoming: DataFrame) ->
     their list is bounded by the calendar. The merged partitions are
     checkpointed before they replace the table's, since they are computed
     from the table itself.
+
+    The input is read for its deliveries, for its releases unless the caller has
+    them from releases_in, and for the rows to write.
     """
-    incoming = _delivered(incoming)
+    releases = releases_in(incoming) if releases is None else releases
+    deliveries = _deliveries(incoming)
+    incoming = _delivered(incoming, deliveries)
     if _exists(spark, facts_path):
-        months = incoming.select("year", "month").distinct().collect()
+        months = releases.select("year", "month").distinct().collect()
         stored = spark.read.schema(STORED_SCHEMA).parquet(facts_path).where(in_months(months))
-        again = bounded_broadcast(incoming.select("delivery").distinct())
+        again = bounded_broadcast(deliveries.select("delivery").distinct())
         stored = stored.join(again, "delivery", "left_anti")
         # Computed from the partitions it replaces, so cut loose from their files first.
-        merged = latest_revision(stored.unionByName(incoming), STORED_COLUMNS).checkpoint(eager=True)
+        merged = latest_revision(stored.unionByName(incoming), STORED_COLUMNS,
+                                 releases.unionByName(releases_in(stored))).checkpoint(eager=True)
     else:
-        merged = latest_revision(incoming, STORED_COLUMNS)
+        merged = latest_revision(incoming, STORED_COLUMNS, releases)
     _replace_partitions(merged, facts_path, ["year", "month"])
     return spark.read.schema(PRESCRIBING_SCHEMA).parquet(facts_path).select(*PRESCRIBING_COLUMNS)
 

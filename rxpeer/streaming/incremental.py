@@ -21,7 +21,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 from rxpeer.functions.dates import month_date
 from rxpeer.operators.extract import extract
 from rxpeer.operators.measures import practice_measure
-from rxpeer.plans.facts_table import in_months, merge_releases
+from rxpeer.plans.facts_table import in_months, merge_releases, releases_in
 from rxpeer.plans.ingest_jobs import _exists, _replace_partitions
 from rxpeer.schemas import PRACTICE_MEASURE_COLUMNS, PRACTICE_MEASURE_SCHEMA, PRESCRIBING_SCHEMA
 from rxpeer.spec import DESOGESTREL, MeasureSpec
@@ -38,9 +38,10 @@ class MeasureUpserter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        touched = (batch.select("practice", month_date().alias("date"))
+        releases = releases_in(batch)
+        touched = (releases.select("practice", month_date().alias("date"))
                    .filter(F.col("date").isNotNull()).distinct())
-        merged = merge_releases(spark, self.facts, batch)
+        merged = merge_releases(spark, self.facts, batch, releases)
         # Bounded by the calendar; literal conditions prune both tables' partitions.
         dates = [r["date"] for r in touched.select("date").distinct().collect()]
         if not dates:

@@ -225,6 +225,37 @@ def test_incremental_measure_over_split_and_emptied_months(spark, scratch_dir):
     assert arrive([(1, 2014, 1, "0212000B0AAAAAA", 3, day + datetime.timedelta(90))], statin) == []
 
 
+def test_an_upsert_reads_its_batch_three_times(spark, scratch_dir):
+    day, later = datetime.datetime(2014, 3, 1), datetime.datetime(2014, 6, 1)
+    brand, generic = "0703021Q0BBAAAA", "0703021Q0AAAAAA"
+    upsert = incremental.MeasureUpserter(os.path.join(scratch_dir, "out"), DESOGESTREL)
+    passes, seen = [], []
+
+    def arrive(name, rows):
+        read = spark.sparkContext.accumulator(0)
+        rows = _release_rows(spark, rows, (7, 3, 2, 1))
+        seen.append(rows)
+
+        def counted(row):
+            read.add(1)
+            return row
+
+        batch = spark.createDataFrame(rows.rdd.map(counted), PRESCRIBING_SCHEMA)
+        upsert(batch.withColumn("source_file", F.lit(name)), len(seen))
+        passes.append(read.value / max(1, rows.count()))
+        facts = latest_revision(reduce(DataFrame.unionByName, seen))
+        assert _bag(incremental.current_measure(spark, os.path.join(scratch_dir, "out"))) == _bag(
+            practice_measure(extract(facts, DESOGESTREL), DESOGESTREL))
+
+    # A repeated row, missing keys and codes, a month that is none, and a release with its reissue.
+    arrive("a", [(1, 2014, 1, brand, 1, day), (1, 2014, 1, brand, 1, day), (None, 2014, 1, generic, 3, day),
+                 (1, 2014, 1, None, None, day), (2, 2014, 13, brand, 2, day), (2, None, 1, brand, 2, day),
+                 (3, 2014, 2, brand, 5, day), (3, 2014, 2, generic, 7, later)])
+    arrive("b", [])
+    arrive("c", [(None, 2014, 1, brand, 4, later), (2, 2014, 13, brand, 6, later), (4, 2014, 2, brand, 1, day)])
+    assert passes == [3, 0, 3]
+
+
 def test_latest_revision_job_follows_a_growing_release(spark, scratch_dir):
     day = datetime.datetime(2014, 3, 1)
     tables, out = (os.path.join(scratch_dir, x) for x in ("tables", "out"))
