measure_library_potential_savings: shuffle only what savings need

Symptom: The query wrote 152 MB of shuffle for 0.06 GB of prescribing rows.
Evidence: 129 MB came from summing every drug per practice, month and code, which hardly merges any rows (6.1 million in, 4.7 million out). Savings only use brands that a measure lists and the prices of their generics, and a price does not depend on the practice.
Fix: Rows of chemicals without a listed brand are dropped before the sum, by a join with the list of those chemicals. The remaining generics are summed over all practices, and only brands per practice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 341 -> 185 s, shuffle 1.41 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 671 -> 143 MB; at 6 GB of input CPU 1706 -> 642 s, shuffle 9.17 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 2.20 -> 2.20 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 772 -> 403 MB; with hot keys, at 1 GB of input CPU 315 -> 232 s, shuffle 1.21 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 604 -> 109 MB.

@@ -115,14 +115,15 @@ def prefix_check(facts: DataFrame, measure_prefixes: DataFrame) -> DataFrame:
         F.when(F.col("role") == "numerator", F.coalesce("outside", F.lit(0))).alias("outside_denominator"))
 
 
-def brand_codes(facts: DataFrame, measure_prefixes: DataFrame) -> DataFrame:
-    """(measure_name, bnf_code) of the branded products in each measure's numerator.
-
-    A numerator prefix lists branded products if its 10th character is 'B'.
-    """
+def brand_prefixes(measure_prefixes: DataFrame) -> DataFrame:
+    """(measure_name, prefix) of the numerator prefixes that list branded products: their 10th character is 'B'."""
     brands = measure_prefixes.filter((F.col("role") == "numerator") & (F.substring("prefix", 10, 1) == "B"))
-    return match_codes(facts, brands.select(F.col("measure").alias("measure_name"), "prefix").distinct()).select(
-        "measure_name", "bnf_code").distinct()
+    return brands.select(F.col("measure").alias("measure_name"), "prefix").distinct()
+
+
+def brand_codes(facts: DataFrame, measure_prefixes: DataFrame) -> DataFrame:
+    """(measure_name, bnf_code) of the branded products in each measure's numerator."""
+    return match_codes(facts, brand_prefixes(measure_prefixes)).select("measure_name", "bnf_code").distinct()
 
 
 def measure_vintages(facts: DataFrame, measure_prefixes: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from rxpeer.functions.arithmetic import exact_ratio, percent_share
 from rxpeer.functions.predicates import starts_with_any
 from rxpeer.operators.extract import dated
 from rxpeer.operators.joins import bounded_broadcast
-from rxpeer.operators.library import brand_codes
+from rxpeer.operators.library import brand_codes, brand_prefixes
 from rxpeer.workspace import reused
 
 
@@ -115,12 +115,19 @@ def library_savings(facts: DataFrame, measure_prefixes: DataFrame) -> DataFrame:
 
     A code's generics share its chemical (characters 1-9) and its strength and
     form (14-15) and have 'AA' as product; their price is the month's cost over
-    quantity across all practices. The facts are summed once per practice, month
-    and code; brands and prices both come from that checkpointed table. Amounts
+    quantity across all practices. Only chemicals with a listed brand matter. Their
+    facts are summed once per month and code, and per practice for brands alone;
+    brands and prices both come from that checkpointed table. Amounts
     at generic price are unrounded and null if nothing could be priced.
     """
     needed = ("bnf_code", "total_quantity", "actual_cost")
-    per_code = reused(dated(facts).dropna(subset=list(needed)).groupBy("practice", "date", "bnf_code").agg(
+    listed = bounded_broadcast(
+        brand_prefixes(measure_prefixes).select(F.substring("prefix", 1, 9).alias("chemical")).distinct())
+    rows = dated(facts).dropna(subset=list(needed)).withColumn("chemical", F.substring("bnf_code", 1, 9)).join(
+        listed, "chemical", "left_semi")
+    # A listed brand has a 'B' where its generics have an 'A', so the two never share a row.
+    practice = F.when(F.substring("bnf_code", 10, 1) == "B", F.col("practice"))
+    per_code = reused(rows.groupBy(practice.alias("practice"), "date", "bnf_code").agg(
         F.sum("total_quantity").alias("quantity"), F.sum("actual_cost").alias("cost")))
     family = {"chemical": F.substring("bnf_code", 1, 9), "strength": F.substring("bnf_code", 14, 2)}
     prices = (per_code.filter(F.substring("bnf_code", 10, 2) == "AA").withColumns(family)

@@ -11,7 +11,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from rxpeer.operators import benchmarks
+from rxpeer.operators import benchmarks, savings
 from rxpeer.operators.savings import generic_equivalent, generic_equivalent_savings
 from rxpeer.spec import STATIN
 
@@ -58,6 +58,36 @@ def test_generic_equivalent_savings(spark):
     assert got[4]["saving"] == 0.02
 
 
+def test_library_savings_sum_only_brands_per_practice(spark, monkeypatch):
+    kept, reused = [], savings.reused
+    monkeypatch.setattr(savings, "reused", lambda df: kept.append(reused(df)) or kept[-1])
+    other = "0501013B0"               # a chemical without a listed brand
+    rows = [
+        *((p, 6, GENERIC_20, "100.000", "5.00") for p in (1, 2, 3, None)),    # price 0.05
+        (1, 6, BRAND_20, "30.000", "20.00"), (1, 6, BRAND_20, "30.000", "20.00"),    # a repeated row counts
+        (None, 6, BRAND_20, "20.000", "4.00"),
+        (2, 7, BRAND_20, "10.000", "7.00"),      # no generic that month
+        (2, 13, BRAND_20, "10.000", "7.00"), (2, 6, BRAND_20, None, "7.00"), (2, 6, None, "10.000", "7.00"),
+        *((p, 6, f"{other}{end}", "10.000", "1.00") for p in (1, 2, 3) for end in ("AAABAB", "BBABAB")),
+    ]
+    facts = spark.createDataFrame(
+        [(p, 2013, m, c, q and Decimal(q), Decimal(v)) for p, m, c, q, v in rows],
+        "practice bigint, year int, month int, bnf_code string, total_quantity decimal(18,3), "
+        "actual_cost decimal(18,2)")
+    prefixes = spark.createDataFrame(
+        [("brand", "numerator", "0212000B0B"), ("brand", "numerator", "0212000B0BB"),
+         ("brand", "denominator", "0212000B0"), ("other", "numerator", other)],
+        "measure string, role string, prefix string")
+    got = {(r.practice, r.date.month): (float(r.brand_cost), float(r.unpriced_cost), r.generic_cost, r.saving)
+           for r in savings.library_savings(facts, prefixes).collect()}
+    assert got == {(1, 6): (40, 0, 3, 37), (None, 6): (4, 0, 1, 3), (2, 7): (7, 7, None, None)}
+    # The month's generics are one row, whoever dispensed them, and other chemicals none.
+    assert sorted((r.bnf_code, r.practice or 0) for r in kept[0].collect()) == [
+        (GENERIC_20, 0), (BRAND_20, 0), (BRAND_20, 1), (BRAND_20, 2)]
+    assert savings.library_savings(facts, prefixes.filter("measure = 'other'")).count() == 0
+    assert savings.library_savings(facts.limit(0), prefixes).count() == 0
+
+
 def test_wilson_interval_bounds(spark):
     df = spark.createDataFrame([(0, 7), (7, 7), (8, 7), (1, 0), (None, 5)], "k bigint, n bigint")
     lower, upper = benchmarks.wilson_interval(F.col("k"), F.col("n"), 1.96)
