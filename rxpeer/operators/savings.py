measure_library_potential_savings: join brands to prices where they are

Symptom: The brands' sums were shuffled once more to meet the prices of their generics.
Evidence: The prices are one row per month, chemical and strength, but Spark judged them by the size of the table they come from and planned a shuffle join, which moved 10 MB of brand rows.
Fix: The prices are kept, counted and broadcast if they are at most 100,000 rows, as is done for the brand codes. Beyond that, the shuffle join stays.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 341 -> 185 s, shuffle 1.41 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 671 -> 143 MB; at 6 GB of input CPU 1706 -> 642 s, shuffle 9.17 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 2.20 -> 2.20 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 772 -> 403 MB; with hot keys, at 1 GB of input CPU 315 -> 232 s, shuffle 1.21 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 604 -> 109 MB.

@@ -133,6 +133,8 @@ def library_savings(facts: DataFrame, measure_prefixes: DataFrame) -> DataFrame:
     prices = (per_code.filter(F.substring("bnf_code", 10, 2) == "AA").withColumns(family)
               .groupBy("date", *family).agg(F.sum("cost").alias("g_cost"), F.sum("quantity").alias("g_quantity"))
               .filter("g_quantity <> 0"))
+    # One row per month and strength of those chemicals; the brands' rows stay where they are.
+    prices = bounded_broadcast(reused(prices))
     brands = bounded_broadcast(reused(brand_codes(per_code, measure_prefixes)))
     priced = per_code.join(brands, "bnf_code").withColumns(family).join(prices, ["date", *family], "left")
     out = priced.groupBy("measure_name", "practice", "date").agg(

@@ -58,6 +58,16 @@ def test_registered_measure_prunes_pushes_and_broadcasts(spark, sf001, capsys):
     assert "BroadcastHashJoin" in plan
 
 
+def test_library_savings_join_without_moving_the_brands(spark, sf001, capsys):
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(analysis_jobs.measure_library_potential_savings(spark, sf001), capsys)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
+
+
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def folder(request):
     import os
